@@ -1,0 +1,26 @@
+"""Join helpers: broadcasting a lookup only behind a checked size bound.
+
+A broadcast copies the whole build side to every executor. It is only safe for a side
+whose size is bounded, so the hint is applied after a cheap bounded count
+(``limit(n + 1).count()`` stops reading as soon as the bound is exceeded). Beyond the
+bound the join is left to the planner: a shuffled sort-merge join, re-planned at run time
+by adaptive query execution, which also splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for lookups that may be broadcast (geography tables hold a few dozen rows).
+BROADCAST_ROW_LIMIT = 10_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``F.broadcast(df)`` if its row count is within ``max_rows``, else ``df`` unchanged."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
