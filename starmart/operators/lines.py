@@ -56,12 +56,16 @@ LINE_FACT_COLUMNS = (
 AUDIT_COLUMNS = ("created_dttm", "updated_dttm")
 
 
-def int_lineitem_revenue(stg_lineitems: DataFrame) -> DataFrame:
-    """Each staged line with net (after discount) and gross (after discount and tax) revenue."""
+def int_lineitem_revenue(stg_lineitems: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each staged line with net (after discount) and gross (after discount and tax) revenue.
+
+    ``keep`` names further columns to carry through unchanged, after the revenue.
+    """
     return stg_lineitems.select(
         *LINE_REVENUE_COLUMNS[:-2],
         net_revenue("extended_price", "discount_pct").alias("net_revenue"),
         gross_revenue("extended_price", "discount_pct", "tax_pct").alias("gross_revenue"),
+        *keep,
     )
 
 

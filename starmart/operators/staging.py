@@ -104,9 +104,14 @@ STAGING_SOURCE: dict[str, str] = {
 }
 
 
-def stage(raw: DataFrame, model: str) -> DataFrame:
-    """Project ``raw`` onto the staged columns of ``model``."""
-    return raw.select(*[F.col(src).alias(dst) for src, dst in STAGED_COLUMNS[model]])
+def stage(raw: DataFrame, model: str, keep: dict[str, str] | None = None) -> DataFrame:
+    """Project ``raw`` onto the staged columns of ``model``.
+
+    ``keep`` maps further raw columns to output names, e.g. a load time that incremental
+    jobs carry along.
+    """
+    extra = [F.col(src).alias(dst) for src, dst in (keep or {}).items()]
+    return raw.select(*[F.col(src).alias(dst) for src, dst in STAGED_COLUMNS[model]], *extra)
 
 
 def stg_customers(raw_customer: DataFrame) -> DataFrame:

@@ -6,11 +6,16 @@ all of their rows; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import sales, supply
+from starmart.operators import checks, sales, supply, versions
+from starmart.plans import build, incremental
 from starmart.plans.models import SalesModels
-from starmart.sources.raw import RawSources, source_scan as _source_scan
+from starmart.sources.raw import RawSources
+from starmart.sources.raw import source_scan as _source_scan
+from starmart.sources.schemas import SOURCE_NAMES
 
 
 def _models(spark: SparkSession, source_dir: str) -> SalesModels:
@@ -198,3 +203,137 @@ def supplier_stock_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def offers_from_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stand-in supply offers derived from the raw order lines."""
     return supply.offers_from_lines(RawSources(spark, source_dir).table("raw_lineitem"))
+
+
+# Versions -----------------------------------------------------------------------------
+
+
+def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return versions.current_customers(RawSources(spark, source_dir).table("raw_customer"))
+
+
+def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return versions.current_orders(RawSources(spark, source_dir).table("raw_orders"))
+
+
+# Data checks --------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged order headers whose order key is NULL."""
+    return checks.check_not_null(_models(spark, source_dir).stg_orders, "order_key")
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys held by more than one staged customer row."""
+    return checks.check_unique(_models(spark, source_dir).stg_customers, "customer_key")
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_relationships(_models(spark, source_dir).__getitem__)
+
+
+def check_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated (order key, line number) pairs of the line fact."""
+    return checks.check_grain(_models(spark, source_dir).fct_order_line_items, ("order_key", "line_number"))
+
+
+def check_row_parity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_row_parity(_models(spark, source_dir).__getitem__)
+
+
+def grain_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.grain_report(_models(spark, source_dir).__getitem__)
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    sources = RawSources(spark, source_dir)
+    return checks.null_profile({name: sources.table(name) for name in SOURCE_NAMES})
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.revenue_reconciliation(_models(spark, source_dir).__getitem__)
+
+
+def check_order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-fact rows that disagree with their stored lines, after a fresh build."""
+    ns = _fresh_namespace("rollup")
+    build.build_marts(spark, source_dir, ns)
+    stored = build.Namespace(spark, ns)
+    return checks.check_order_rollup(stored.table("fct_orders"), stored.table("fct_order_line_items"))
+
+
+def check_report_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarters where the stored sales report disagrees with the stored order fact."""
+    ns = _fresh_namespace("report")
+    build.build_marts(spark, source_dir, ns)
+    stored = build.Namespace(spark, ns)
+    return checks.check_report_rollup(stored.table("fct_orders"), stored.table("mart_sales_by_nation_quarter"))
+
+
+# Builds, sinks and namespaces ---------------------------------------------------------
+
+
+def _fresh_namespace(purpose: str) -> str:
+    """A namespace name of its own for one run of a job."""
+    return f"starmart_{purpose}_{uuid.uuid4().hex[:10]}"
+
+
+def sink_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the eleven staging and intermediate views; count the rows each returns."""
+    return build.sink_view(_models(spark, source_dir))
+
+
+def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the order fact as a table (replacing any earlier one) and read it back."""
+    ns = build.Namespace(spark, _fresh_namespace("sink")).ensure()
+    return build.sink_table(ns, "fct_orders", _models(spark, source_dir).fct_orders)
+
+
+def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.build_marts(spark, source_dir, _fresh_namespace("build"))
+
+
+def publish_namespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.publish_namespace(spark, source_dir, _fresh_namespace("publish"))
+
+
+def build_checked(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.build_checked(spark, source_dir, _fresh_namespace("checked"))
+
+
+def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    ns = _fresh_namespace("tested")
+    build.build_marts(spark, source_dir, ns)
+    return build.run_data_tests(spark, source_dir, ns)
+
+
+def deferred_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a base namespace, then rebuild the order fact and sales report into a target
+    that reads every other mart from the base."""
+    base, target = _fresh_namespace("base"), _fresh_namespace("change")
+    build.build_marts(spark, source_dir, base)
+    return build.deferred_rebuild(spark, source_dir, base, target)["mart_sales_by_nation_quarter"]
+
+
+def compare_namespaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two builds of the same sources compared mart by mart."""
+    a, b = _fresh_namespace("a"), _fresh_namespace("b")
+    build.build_marts(spark, source_dir, a)
+    build.build_marts(spark, source_dir, b)
+    return build.compare_namespaces(spark, a, b)
+
+
+# Incremental maintenance --------------------------------------------------------------
+
+
+def incremental_line_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental.incremental_line_fact(spark, source_dir, _fresh_namespace("lines"))
+
+
+def merge_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental.merge_order_facts(spark, source_dir, _fresh_namespace("orders"))
+
+
+def upsert_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental.upsert_customer_dimension(spark, source_dir, _fresh_namespace("customers"))

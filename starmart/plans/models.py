@@ -104,6 +104,10 @@ class SalesModels:
     def is_supplied(self, name: str) -> bool:
         return name in self._cache
 
+    def provide(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (e.g. the stored copy of a mart) for ``name`` from now on."""
+        self._cache[name] = df
+
     def _stage(self, name: str) -> DataFrame:
         return staging.stage(self.sources.table(staging.STAGING_SOURCE[name]), name)
 
