@@ -1,8 +1,10 @@
 """Dimensions: nations with regions, customers, suppliers and parts.
 
-Geography (nations, regions) is a fixed handful of rows, so it is broadcast to the tasks
-of the larger side, after a bounded row count proves it small. Customers and suppliers
-grow with the data and are left to the planner.
+No join is hinted. Geography (nations, regions) is a fixed handful of rows: the planner's
+size check (table statistics, then the sizes adaptive execution measures at run time)
+broadcasts it to the tasks of the larger side, and would fall back to a sort-merge join
+were it ever large. Customers and suppliers grow with the data and are shuffled on their
+keys; adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -10,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.joins import broadcast_if_small
 
 DIM_NATION_COLUMNS = ("nation_key", "nation_name", "region_key", "region_name")
 DIM_CUSTOMER_COLUMNS = (
@@ -50,7 +51,7 @@ def dim_nations(stg_nations: DataFrame, stg_regions: DataFrame) -> DataFrame:
     A nation whose region is unknown or NULL keeps one row with NULL region key and name.
     """
     n = stg_nations.alias("n")
-    r = broadcast_if_small(stg_regions).alias("r")
+    r = stg_regions.alias("r")
     return n.join(r, F.col("n.region_key") == F.col("r.region_key"), "left").select(
         F.col("n.nation_key").alias("nation_key"),
         F.col("n.nation_name").alias("nation_name"),
@@ -60,7 +61,7 @@ def dim_nations(stg_nations: DataFrame, stg_regions: DataFrame) -> DataFrame:
 
 
 def _with_geography(entities: DataFrame, dim_nations_df: DataFrame) -> DataFrame:
-    geo = broadcast_if_small(dim_nations_df.select("nation_key", "nation_name", "region_name"))
+    geo = dim_nations_df.select("nation_key", "nation_name", "region_name")
     return entities.join(geo, on="nation_key", how="left")
 
 

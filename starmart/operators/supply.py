@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.joins import broadcast_if_small
 
 ENRICHED_OFFER_COLUMNS = (
     "part_key",
@@ -39,10 +38,10 @@ def supplier_geography(
     stg_suppliers: DataFrame, stg_nations: DataFrame, stg_regions: DataFrame
 ) -> DataFrame:
     """Each staged supplier row with its nation and region names (staging, not dimensions)."""
-    regions = broadcast_if_small(stg_regions.select("region_key", "region_name"))
+    regions = stg_regions.select("region_key", "region_name")
     geo = stg_nations.select("nation_key", "nation_name", "region_key").join(regions, on="region_key", how="left")
     return stg_suppliers.select("supplier_key", "supplier_name", "nation_key").join(
-        broadcast_if_small(geo.select("nation_key", "nation_name", "region_name")), on="nation_key", how="left"
+        geo.select("nation_key", "nation_name", "region_name"), on="nation_key", how="left"
     )
 
 
