@@ -55,13 +55,16 @@ def fct_orders(stg_orders: DataFrame, line_fact: DataFrame) -> DataFrame:
     return stg_orders.select(*_HEADER).join(totals, on="order_key", how="left").select(*ORDER_FACT_COLUMNS)
 
 
-def fct_orders_from_lines(stg_orders: DataFrame, line_revenue: DataFrame) -> DataFrame:
-    """Order fact straight from revenue lines, aggregating before any join (see module doc)."""
+def fct_orders_from_totals(stg_orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Order fact from per-key line totals (as ``line_totals`` returns them) and headers.
+
+    Header copies are counted per key with a map-side combined count, the totals are
+    scaled by that count, and the result is left-joined to every header.
+    """
     keyed = F.col("order_key").isNotNull()
-    totals = line_totals(line_revenue.where(keyed))
     copies = stg_orders.where(keyed).groupBy("order_key").agg(F.count(F.lit(1)).alias("copies"))
     k = F.col("copies")
-    scaled = totals.join(copies, on="order_key", how="inner").select(
+    scaled = totals.where(keyed).join(copies, on="order_key", how="inner").select(
         "order_key",
         (F.col("line_item_count") * k).alias("line_item_count"),
         (F.col("total_quantity") * k).cast(QUANTITY_SUM_TYPE).alias("total_quantity"),
@@ -69,3 +72,8 @@ def fct_orders_from_lines(stg_orders: DataFrame, line_revenue: DataFrame) -> Dat
         (F.col("gross_revenue") * k).cast(GROSS_REVENUE_TYPE).alias("gross_revenue"),
     )
     return stg_orders.select(*_HEADER).join(scaled, on="order_key", how="left").select(*ORDER_FACT_COLUMNS)
+
+
+def fct_orders_from_lines(stg_orders: DataFrame, line_revenue: DataFrame) -> DataFrame:
+    """Order fact straight from revenue lines, aggregating before any join (see module doc)."""
+    return fct_orders_from_totals(stg_orders, line_totals(line_revenue.where(F.col("order_key").isNotNull())))

@@ -12,6 +12,8 @@ from functools import cache
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+# Folders holding per-query statements: the reports here, the source scan beside its reader.
+_FOLDERS = (_HERE, _HERE.parent / "sources")
 
 # Models whose statement is the common table expression of the same name.
 _PLAIN_MODELS = (
@@ -43,10 +45,18 @@ def _models_prelude() -> str:
     return "\n".join(lines).strip()
 
 
+def _statement_file(name: str) -> Path | None:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists() and name != "models":
+            return path
+    return None
+
+
 def available() -> list[str]:
     """Names with a SQL statement."""
-    files = sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "models")
-    return sorted(set(files) | set(_PLAIN_MODELS))
+    files = {p.stem for folder in _FOLDERS for p in folder.glob("*.sql") if p.stem != "models"}
+    return sorted(files | set(_PLAIN_MODELS))
 
 
 def with_models(body: str) -> str:
@@ -56,9 +66,9 @@ def with_models(body: str) -> str:
 
 def spec_sql(name: str) -> str:
     """One SQL statement over the raw tables that returns the rows of ``name``."""
-    path = _HERE / f"{name}.sql"
-    if path.exists():
-        return with_models(_text(path.name))
+    path = _statement_file(name)
+    if path is not None:
+        return with_models(path.read_text())
     if name in _PLAIN_MODELS:
         return with_models(f"SELECT * FROM {name}")
     raise KeyError(f"no SQL statement for {name!r}")

@@ -16,6 +16,7 @@ from starmart.plans.models import SalesModels
 from starmart.sources.raw import RawSources
 from starmart.sources.raw import source_scan as _source_scan
 from starmart.sources.schemas import SOURCE_NAMES
+from starmart.streaming import jobs as streams
 
 
 def _models(spark: SparkSession, source_dir: str) -> SalesModels:
@@ -337,3 +338,41 @@ def merge_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.upsert_customer_dimension(spark, source_dir, _fresh_namespace("customers"))
+
+
+# Streaming ----------------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The raw table ``name`` of ``source_dir`` read as a stream of arriving files."""
+    return streams.source_stream(spark, source_dir, name, file_pattern=f"{name}.parquet")
+
+
+def stream_line_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order lines into the line fact, joined with the stored order headers."""
+    ns = build.Namespace(spark, _fresh_namespace("stream_lines")).ensure()
+    checkpoint = f"{streams.checkpoint_root(spark)}/{ns.name}/line_fact"
+    stg_orders = _models(spark, source_dir).stg_orders
+    query = streams.start_line_fact(_stream_of(spark, source_dir, "raw_lineitem"), stg_orders, ns, "line_fact", checkpoint)
+    query.awaitTermination()
+    return ns.table("line_fact")
+
+
+def stream_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order lines into running per-order totals; return the current totals."""
+    ns = build.Namespace(spark, _fresh_namespace("stream_totals")).ensure()
+    checkpoint = f"{streams.checkpoint_root(spark)}/{ns.name}/order_totals"
+    query = streams.start_order_totals(_stream_of(spark, source_dir, "raw_lineitem"), ns, "order_totals", checkpoint)
+    query.awaitTermination()
+    return streams.current_totals(ns.table("order_totals"))
+
+
+def stream_sales_by_nation_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream order headers and lines into the stored sales report; return the report."""
+    ns = build.Namespace(spark, _fresh_namespace("stream_sales")).ensure()
+    report = streams.SalesReportStream(
+        ns, _models(spark, source_dir).dim_customers, f"{streams.checkpoint_root(spark)}/{ns.name}"
+    )
+    return report.run_available(
+        _stream_of(spark, source_dir, "raw_orders"), _stream_of(spark, source_dir, "raw_lineitem")
+    )
