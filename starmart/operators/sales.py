@@ -92,16 +92,24 @@ def sales_by_segment_quarter(fct_orders: DataFrame, dim_customers: DataFrame) ->
 
 
 def approx_sales_by_nation_quarter(
-    fct_orders: DataFrame, dim_customers: DataFrame, relative_sd: float = 0.01
+    fct_orders: DataFrame, dim_customers: DataFrame, lg_config_k: int = 14
 ) -> DataFrame:
-    """The sales report with HyperLogLog++ estimates of the distinct order and customer
-    counts. Revenue stays exact. The sketches merge map-side, so no (group, value)
-    shuffle is needed; ``relative_sd`` bounds the relative standard error."""
+    """The sales report with sketch estimates of the distinct order and customer counts.
+
+    Revenue stays exact. The counts use DataSketches HLL sketches (``hll_sketch_agg``):
+    they merge map-side, so no (group, value) shuffle is needed, they keep an exact list
+    of hashed values while a group is small, and with ``lg_config_k`` = 14 the relative
+    standard error of large counts is about 0.8%.
+    """
     keys = ["nation_name", "region_name", "order_quarter"]
     paired = orders_with_customers(fct_orders, dim_customers, "nation_name", "region_name")
+
+    def estimate(col: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
     grouped = paired.groupBy(*keys).agg(
-        F.approx_count_distinct("order_key", relative_sd).alias("order_count"),
-        F.approx_count_distinct("customer_key", relative_sd).alias("customer_count"),
+        estimate("order_key").alias("order_count"),
+        estimate("customer_key").alias("customer_count"),
         F.sum("net_revenue").cast(REPORT_NET_TYPE).alias("net_revenue"),
         F.sum("gross_revenue").cast(GROSS_REVENUE_TYPE).alias("gross_revenue"),
     )
