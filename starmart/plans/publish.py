@@ -75,10 +75,18 @@ class Namespace:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
         return {r[0]: r[1] for r in rows}.get(key)
 
-    def _write_slot(self, df: DataFrame, slot: str, partition_by: tuple[str, ...] = ()) -> str:
+    def _write_slot(
+        self,
+        df: DataFrame,
+        slot: str,
+        partition_by: tuple[str, ...] = (),
+        bucket_by: tuple[int, str] | None = None,
+    ) -> str:
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            writer = writer.bucketBy(bucket_by[0], bucket_by[1])
         try:
             writer.saveAsTable(self.qualified(slot))
             return slot
@@ -89,12 +97,22 @@ class Namespace:
         writer.saveAsTable(self.qualified(fresh))
         return fresh
 
-    def stage(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` in full to the slot the view of ``table`` does not read; return it."""
+    def stage(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: tuple[str, ...] = (),
+        bucket_by: tuple[int, str] | None = None,
+    ) -> str:
+        """Write ``df`` in full to the slot the view of ``table`` does not read; return it.
+
+        ``bucket_by`` = (buckets, column) hash-buckets the stored rows, so later joins and
+        aggregations on that column read co-partitioned files without a shuffle.
+        """
         self.ensure()
         live = self.live_slot(table)
         slot = next(f"{table}__{s}" for s in _SLOTS if f"{table}__{s}" != live)
-        return self._write_slot(df, slot, partition_by)
+        return self._write_slot(df, slot, partition_by, bucket_by)
 
     def point(self, table: str, slot: str, properties: Mapping[str, str] | None = None) -> None:
         """Publish ``slot`` under the name ``table``, with optional view properties."""
@@ -112,11 +130,15 @@ class Namespace:
         df: DataFrame,
         properties: Mapping[str, str] | None = None,
         partition_by: tuple[str, ...] = (),
+        bucket_by: tuple[int, str] | None = None,
     ) -> DataFrame:
-        """Replace the published rows of ``table`` with ``df``; return the stored table."""
-        slot = self.stage(table, df, partition_by)
+        """Replace the published rows of ``table`` with ``df``; return the stored table.
+
+        The stored table is read through its slot, so bucketing stays visible to the planner.
+        """
+        slot = self.stage(table, df, partition_by, bucket_by)
         self.point(table, slot, properties)
-        return self.table(table)
+        return self.spark.table(self.qualified(slot))
 
 
 def row_counts(ns: Namespace, tables: tuple[str, ...], label: str = "mart") -> DataFrame:
