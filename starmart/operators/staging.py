@@ -8,7 +8,6 @@ stage and Catalyst prunes the columns a consumer does not read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Raw column -> staged column, in output order, per staging model.
 STAGED_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
@@ -110,8 +109,8 @@ def stage(raw: DataFrame, model: str, keep: dict[str, str] | None = None) -> Dat
     ``keep`` maps further raw columns to output names, e.g. a load time that incremental
     jobs carry along.
     """
-    extra = [F.col(src).alias(dst) for src, dst in (keep or {}).items()]
-    return raw.select(*[F.col(src).alias(dst) for src, dst in STAGED_COLUMNS[model]], *extra)
+    pairs = [*STAGED_COLUMNS[model], *(keep or {}).items()]
+    return raw.selectExpr(*[f"`{src}` AS `{dst}`" for src, dst in pairs])
 
 
 def stg_customers(raw_customer: DataFrame) -> DataFrame:

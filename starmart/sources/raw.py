@@ -8,8 +8,7 @@ Parquet reader. Nothing is filtered, trimmed or deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.sources.schemas import OPTIONAL, RAW_SCHEMAS
@@ -33,8 +32,12 @@ def _family(dtype: T.DataType) -> str:
     return dtype.typeName()
 
 
-def validate_schema(name: str, stored: T.StructType) -> list[Column]:
-    """Return the projection that reads ``stored`` as the declared schema of ``name``.
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def validate_schema(name: str, stored: T.StructType) -> list[str]:
+    """Return the projection (SQL expressions) that reads ``stored`` as the declared schema.
 
     Raises ``SourceSchemaError`` listing every required column that is missing and every
     column whose stored type cannot be cast to its declared type.
@@ -44,19 +47,20 @@ def validate_schema(name: str, stored: T.StructType) -> list[Column]:
     declared = RAW_SCHEMAS[name]
     stored_types = {f.name.lower(): f for f in stored.fields}
     problems: list[str] = []
-    projection: list[Column] = []
+    projection: list[str] = []
     for field in declared.fields:
         found = stored_types.get(field.name.lower())
+        declared_type = field.dataType.simpleString()
         if found is None:
             if field.name in OPTIONAL[name]:
-                projection.append(F.lit(None).cast(field.dataType).alias(field.name))
+                projection.append(f"CAST(NULL AS {declared_type}) AS {_quoted(field.name)}")
             else:
                 problems.append(f"missing column {field.name}")
             continue
         if found.dataType == field.dataType:
-            projection.append(F.col(found.name).alias(field.name))
+            projection.append(f"{_quoted(found.name)} AS {_quoted(field.name)}")
         elif _family(found.dataType) == _family(field.dataType):
-            projection.append(F.col(found.name).cast(field.dataType).alias(field.name))
+            projection.append(f"CAST({_quoted(found.name)} AS {declared_type}) AS {_quoted(field.name)}")
         else:
             problems.append(
                 f"column {field.name} is stored as {found.dataType.simpleString()}, "
@@ -70,7 +74,7 @@ def validate_schema(name: str, stored: T.StructType) -> list[Column]:
 def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the raw table ``name`` stored as Parquet at ``path`` with its declared types."""
     stored = spark.read.parquet(path)
-    return stored.select(*validate_schema(name, stored.schema))
+    return stored.selectExpr(*validate_schema(name, stored.schema))
 
 
 class RawSources:
