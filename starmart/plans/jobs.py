@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import checks, sales, supply, versions
+from starmart.operators import checks, loads, sales, supply, versions
 from starmart.plans import build, incremental
 from starmart.plans.models import SalesModels
 from starmart.sources.raw import RawSources
@@ -376,3 +376,16 @@ def stream_sales_by_nation_quarter(spark: SparkSession, source_dir: str) -> Data
     return report.run_available(
         _stream_of(spark, source_dir, "raw_orders"), _stream_of(spark, source_dir, "raw_lineitem")
     )
+
+
+# Load quality -------------------------------------------------------------------------
+
+
+def restated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order keys loaded more than once, with their first and latest versions."""
+    return loads.restated_orders(RawSources(spark, source_dir).table("raw_orders"))
+
+
+def late_loaded_lines_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per ship quarter that loaded more than 30 days after shipping."""
+    return loads.late_loaded_lines_by_quarter(RawSources(spark, source_dir).table("raw_lineitem"))
