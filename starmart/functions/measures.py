@@ -23,14 +23,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def net_revenue(price: Column | str, discount: Column | str) -> Column:
+def net_revenue_sql(price: str, discount: str) -> str:
+    """SQL text of price × (1 − discount) over the named columns (see ``net_revenue``)."""
+    return f"CAST(`{price}` * (1 - `{discount}`) AS {NET_REVENUE_TYPE})"
+
+
+def gross_revenue_sql(price: str, discount: str, tax: str) -> str:
+    """SQL text of price × (1 − discount) × (1 + tax) over the named columns."""
+    return f"CAST(`{price}` * (1 - `{discount}`) * (1 + `{tax}`) AS {GROSS_REVENUE_TYPE})"
+
+
+def net_revenue(price: str, discount: str) -> Column:
     """price × (1 − discount); the discount is a fraction. NULL if either is NULL."""
-    return (_col(price) * (F.lit(1) - _col(discount))).cast(NET_REVENUE_TYPE)
+    return F.expr(net_revenue_sql(price, discount))
 
 
-def gross_revenue(price: Column | str, discount: Column | str, tax: Column | str) -> Column:
+def gross_revenue(price: str, discount: str, tax: str) -> Column:
     """price × (1 − discount) × (1 + tax), exact, no rounding. NULL if any factor is NULL."""
-    return (_col(price) * (F.lit(1) - _col(discount)) * (F.lit(1) + _col(tax))).cast(GROSS_REVENUE_TYPE)
+    return F.expr(gross_revenue_sql(price, discount, tax))
 
 
 def quarter_start(day: Column | str) -> Column:
@@ -43,7 +53,3 @@ def per_unit(total: Column | str, count: Column | str, dtype: str = RATIO_TYPE)
     return (_col(total) / F.nullif(_col(count), F.lit(0))).cast(dtype)
 
 
-def sum_or_null(c: Column | str, dtype: str | None = None) -> Column:
-    """SUM ignoring NULLs, NULL when nothing is summed (SQL semantics), optionally typed."""
-    s = F.sum(_col(c))
-    return s.cast(dtype) if dtype else s

@@ -21,10 +21,10 @@ from starmart.plans.models import (
     STAGING_MODELS,
     SalesModels,
 )
+from starmart.plans import views
 from starmart.plans.publish import Namespace, row_counts
 from starmart.sources.raw import RawSources
 
-VIEW_MODELS = STAGING_MODELS + INTERMEDIATE_MODELS
 STAMP_COLUMNS = ("created_dttm", "updated_dttm")
 
 
@@ -33,14 +33,13 @@ def build_start() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def sink_view(models: SalesModels, names: Sequence[str] = VIEW_MODELS) -> DataFrame:
+def sink_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register each staging and intermediate model as a temporary view (no rows stored).
 
-    Returns one row per view: its name and the number of rows it returns when read.
+    The views are SQL text over the raw files, so each read sees the raw tables as they
+    are then. Returns one row per view: its name and the number of rows it returns.
     """
-    spark = models.spark
-    for name in names:
-        models[name].createOrReplaceTempView(name)
+    names = views.register_views(spark, source_dir)
     frames = [spark.table(n).agg(F.lit(n).alias("view_name"), F.count(F.lit(1)).alias("row_count")) for n in names]
     out = frames[0]
     for f in frames[1:]:
@@ -89,7 +88,7 @@ def build_marts(spark: SparkSession, source_dir: str, namespace: str) -> DataFra
     """Expose the lazy layers as views, write the eight marts and count their stored rows."""
     ns = Namespace(spark, namespace).ensure()
     models = SalesModels(RawSources(spark, source_dir), run_ts=build_start(), fold_line_fact=False)
-    sink_view(models)
+    views.register_views(spark, source_dir)
     write_marts(models, ns)
     return row_counts(ns, MART_MODELS)
 

@@ -282,7 +282,7 @@ def _fresh_namespace(purpose: str) -> str:
 
 def sink_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the eleven staging and intermediate views; count the rows each returns."""
-    return build.sink_view(_models(spark, source_dir))
+    return build.sink_view(spark, source_dir)
 
 
 def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:

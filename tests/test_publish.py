@@ -127,7 +127,20 @@ def test_compare_namespaces(spark, edge_dir, bigger_dir):
     assert diff["dim_parts"] == (0, 0)
 
 
-def test_views_count_rows(spark, edge_dir):
-    counts = {r["view_name"]: r["row_count"] for r in build.sink_view(SalesModels.from_path(spark, edge_dir)).collect()}
+def test_views_count_rows_and_follow_their_inputs(spark):
+    folder = write_tables(edge_tables())
+    counts = {r["view_name"]: r["row_count"] for r in build.sink_view(spark, folder).collect()}
     assert counts["stg_lineitems"] == 7 and counts["int_order_line_items_joined"] == 7
-    assert spark.table("stg_orders").count() == 7
+    models = SalesModels.from_path(spark, folder)
+    for name in ("int_lineitem_revenue", "int_partsupp_enriched", "stg_customers"):
+        view, model = spark.table(name), models[name]
+        assert view.schema == model.schema
+        assert view.exceptAll(model).count() == 0 and model.exceptAll(view).count() == 0
+    joined = spark.table("int_order_line_items_joined").drop("created_dttm", "updated_dttm")
+    expected = models.int_order_line_items_joined.drop("created_dttm", "updated_dttm")
+    assert joined.exceptAll(expected).count() == 0 and expected.exceptAll(joined).count() == 0
+    tables = edge_tables()
+    tables["raw_orders"].append({"o_orderkey": 999, "o_custkey": 1, "o_orderdate": "2024-05-01"})
+    write_tables(tables, folder)
+    assert spark.table("stg_orders").count() == 8
+    assert spark.table("int_order_line_items_joined").where("order_key = 999 AND customer_key = 1").count() == 1
