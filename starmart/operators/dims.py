@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-DIM_NATION_COLUMNS = ("nation_key", "nation_name", "region_key", "region_name")
 DIM_CUSTOMER_COLUMNS = (
     "customer_key",
     "customer_name",

@@ -30,18 +30,6 @@ MART_MODELS = (
 )
 ALL_MODELS = STAGING_MODELS + INTERMEDIATE_MODELS + MART_MODELS
 
-# Marts each mart reads directly (its upstream marts), used for build order and gating.
-MART_UPSTREAM: dict[str, tuple[str, ...]] = {
-    "dim_nations": (),
-    "dim_customers": ("dim_nations",),
-    "dim_suppliers": ("dim_nations",),
-    "dim_parts": (),
-    "fct_order_line_items": (),
-    "fct_orders": ("fct_order_line_items",),
-    "mart_sales_by_nation_quarter": ("fct_orders", "dim_customers"),
-    "mart_part_supply_by_nation": (),
-}
-
 # Every model each mart reads directly, staging and intermediate models included.
 MODEL_INPUTS: dict[str, tuple[str, ...]] = {
     **{m: () for m in STAGING_MODELS},
