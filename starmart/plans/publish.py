@@ -82,6 +82,10 @@ class Namespace:
         partition_by: tuple[str, ...] = (),
         bucket_by: tuple[int, str] | None = None,
     ) -> str:
+        if bucket_by:
+            # One task per bucket, so each bucket is one file: without this every task
+            # would write a file for every bucket its rows fall into.
+            df = df.repartition(bucket_by[0], bucket_by[1])
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
