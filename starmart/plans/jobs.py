@@ -32,70 +32,87 @@ def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customers under business column names, one row per stored row."""
     return _models(spark, source_dir).stg_customers
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order headers under business column names, one row per stored row."""
     return _models(spark, source_dir).stg_orders
 
 
 def stg_lineitems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines under business column names, one row per stored row."""
     return _models(spark, source_dir).stg_lineitems
 
 
 def stg_nations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw nations under business column names."""
     return _models(spark, source_dir).stg_nations
 
 
 def stg_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw regions under business column names."""
     return _models(spark, source_dir).stg_regions
 
 
 def stg_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw suppliers under business column names, one row per stored row."""
     return _models(spark, source_dir).stg_suppliers
 
 
 def stg_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw parts under business column names, one row per stored row."""
     return _models(spark, source_dir).stg_parts
 
 
 def stg_partsupps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw supply offers under business column names, one row per stored row."""
     return _models(spark, source_dir).stg_partsupps
 
 
 def int_lineitem_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with its net and gross revenue."""
     return _models(spark, source_dir).int_lineitem_revenue
 
 
 def int_order_line_items_joined(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line paired with its order headers, with build stamps."""
     return _models(spark, source_dir).int_order_line_items_joined
 
 
 def int_partsupp_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every supply offer with part attributes and supplier geography."""
     return _models(spark, source_dir).int_partsupp_enriched
 
 
 def dim_nations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nation dimension: each nation with its region's key and name."""
     return _models(spark, source_dir).dim_nations
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: each customer row with nation and region names."""
     return _models(spark, source_dir).dim_customers
 
 
 def dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier dimension: each supplier row with nation and region names."""
     return _models(spark, source_dir).dim_suppliers
 
 
 def dim_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Part dimension: the part catalog without its comment."""
     return _models(spark, source_dir).dim_parts
 
 
 def fct_order_line_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line fact: every line with its order header, revenue and build stamps."""
     return _models(spark, source_dir).fct_order_line_items
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact: every header with line count, quantity and revenue of its lines."""
     return _models(spark, source_dir).fct_orders
 
 
@@ -105,6 +122,7 @@ def mart_sales_by_nation_quarter(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def mart_part_supply_by_nation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supply per part and supplier nation: suppliers, units, offer costs."""
     return _models(spark, source_dir).mart_part_supply_by_nation
 
 
@@ -112,92 +130,112 @@ def mart_part_supply_by_nation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def sales_by_region_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per customer region and quarter."""
     m = _models(spark, source_dir)
     return sales.sales_by_region_quarter(m.fct_orders, m.dim_customers)
 
 
 def sales_by_segment_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per market segment (as stored) and quarter."""
     m = _models(spark, source_dir)
     return sales.sales_by_segment_quarter(m.fct_orders, m.dim_customers)
 
 
 def approx_sales_by_nation_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nation-quarter sales report with sketch-estimated distinct counts."""
     m = _models(spark, source_dir)
     return sales.approx_sales_by_nation_quarter(m.fct_orders, m.dim_customers)
 
 
 def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of order revenue per nation."""
     m = _models(spark, source_dir)
     return sales.approx_order_value_percentiles(m.fct_orders, m.dim_customers)
 
 
 def approx_heavy_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parts on at least one percent of all order lines, with their line counts."""
     return sales.approx_heavy_parts(_models(spark, source_dir).stg_lineitems)
 
 
 def top_customers_by_nation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the highest net revenue in each nation."""
     m = _models(spark, source_dir)
     return sales.top_customers_by_nation(m.fct_orders, m.dim_customers)
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: orders, first and last order date, net and gross revenue."""
     return sales.customer_order_summary(_models(spark, source_dir).fct_orders)
 
 
 def customer_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohorts by quarter of first order: active customers and revenue per quarter."""
     return sales.customer_cohort_revenue(_models(spark, source_dir).fct_orders)
 
 
 def nation_quarter_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarter-over-quarter net revenue change per nation and region."""
     return sales.nation_quarter_growth(_models(spark, source_dir).mart_sales_by_nation_quarter)
 
 
 def running_revenue_by_nation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative net revenue per nation and region over quarters."""
     return sales.running_revenue_by_nation(_models(spark, source_dir).mart_sales_by_nation_quarter)
 
 
 def returned_revenue_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order quarter: lines and revenue in total and for returned lines."""
     return sales.returned_revenue_by_quarter(_models(spark, source_dir).fct_order_line_items)
 
 
 def brand_revenue_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity and revenue of order lines per part brand and quarter."""
     m = _models(spark, source_dir)
     return sales.brand_revenue_by_quarter(m.fct_order_line_items, m.dim_parts)
 
 
 def supplier_revenue_by_nation_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line revenue per supplier nation, region and order quarter."""
     m = _models(spark, source_dir)
     return sales.supplier_revenue_by_nation_quarter(m.fct_order_line_items, m.dim_suppliers)
 
 
 def supplier_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier: line revenue, cost of goods at offer cost, and margin."""
     m = _models(spark, source_dir)
     return sales.supplier_margin(m.fct_order_line_items, m.stg_partsupps)
 
 
 def shipping_delay_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ship mode: lines, late receipts and mean transit days."""
     return sales.shipping_delay_by_mode(_models(spark, source_dir).stg_lineitems)
 
 
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys with no order header."""
     m = _models(spark, source_dir)
     return sales.customers_without_orders(m.stg_customers, m.stg_orders)
 
 
 def parts_never_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Part keys on no order line."""
     m = _models(spark, source_dir)
     return sales.parts_never_ordered(m.stg_parts, m.stg_lineitems)
 
 
 def part_supply_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supply per part and supplier region: suppliers, units, offer costs."""
     return supply.part_supply_by_region(_models(spark, source_dir).int_partsupp_enriched)
 
 
 def cheapest_offer_per_part(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each part, the offers at its lowest unit cost."""
     return supply.cheapest_offer_per_part(_models(spark, source_dir).int_partsupp_enriched)
 
 
 def supplier_stock_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier: offers, units on hand and stock value at cost."""
     return supply.supplier_stock_value(_models(spark, source_dir).stg_partsupps)
 
 
@@ -210,10 +248,12 @@ def offers_from_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest loaded version of each customer."""
     return versions.current_customers(RawSources(spark, source_dir).table("raw_customer"))
 
 
 def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest loaded version of each order header."""
     return versions.current_orders(RawSources(spark, source_dir).table("raw_orders"))
 
 
@@ -231,6 +271,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan foreign keys across the nine documented links."""
     return checks.check_relationships(_models(spark, source_dir).__getitem__)
 
 
@@ -240,19 +281,23 @@ def check_grain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_row_parity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per join model: rows of its driving input and of the model."""
     return checks.check_row_parity(_models(spark, source_dir).__getitem__)
 
 
 def grain_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per model: key combinations that break its grain, and the extra rows."""
     return checks.grain_report(_models(spark, source_dir).__getitem__)
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every column of every raw table."""
     sources = RawSources(spark, source_dir)
     return checks.null_profile({name: sources.table(name) for name in SOURCE_NAMES})
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue totals across lines, facts and report, with orphan lines."""
     return checks.revenue_reconciliation(_models(spark, source_dir).__getitem__)
 
 
@@ -292,18 +337,22 @@ def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the eight marts into a new namespace and count their stored rows."""
     return build.build_marts(spark, source_dir, _fresh_namespace("build"))
 
 
 def publish_namespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the eight marts into a new namespace; rows per mart."""
     return build.publish_namespace(spark, source_dir, _fresh_namespace("publish"))
 
 
 def build_checked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, run the 31 data tests and publish passing marts; the test results."""
     return build.build_checked(spark, source_dir, _fresh_namespace("checked"))
 
 
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build into a new namespace, then run the 31 data tests over it."""
     ns = _fresh_namespace("tested")
     build.build_marts(spark, source_dir, ns)
     return build.run_data_tests(spark, source_dir, ns)
@@ -329,14 +378,17 @@ def compare_namespaces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_line_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append lines loaded since the stored mark (first run: all lines)."""
     return incremental.incremental_line_fact(spark, source_dir, _fresh_namespace("lines"))
 
 
 def merge_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge orders loaded since the stored mark into the order fact."""
     return incremental.merge_order_facts(spark, source_dir, _fresh_namespace("orders"))
 
 
 def upsert_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert customers loaded since the stored mark into the dimension."""
     return incremental.upsert_customer_dimension(spark, source_dir, _fresh_namespace("customers"))
 
 
