@@ -6,12 +6,15 @@ Each job keeps a high-water mark T of the load times it has processed:
   writes each run into the partition named after the mark it started from, with
   ``INSERT OVERWRITE ... PARTITION``; a rerun from the same mark replaces that partition,
   so no line is appended twice;
-* the merged order fact and the upserted customer dimension record T as a property of the
-  published view, set by the same statement that publishes the new rows.
+* the merged order fact is partitioned by order quarter and rewrites only the quarters
+  holding a changed order; its mark is a table property set after the write;
+* the upserted customer dimension records T as a property of the published view, set by
+  the same statement that publishes the new rows (written in full to the unpublished
+  slot, see ``starmart.plans.publish``).
 
 Merges recompute only the affected keys, from all stored raw rows of those keys, and keep
-every other stored row; the result is written in full to the unpublished slot (see
-``starmart.plans.publish``), so a stopped run leaves the previous table and mark in place.
+every other stored row; a stopped run leaves a table that the next run, starting from the
+same mark, brings to the same result.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import quarter_start
 from starmart.operators import dims, lines, orders, staging, versions
 from starmart.operators.dims import DIM_CUSTOMER_COLUMNS
 from starmart.operators.lines import LINE_FACT_COLUMNS
@@ -111,20 +115,66 @@ def merged_order_fact(
     return kept.unionByName(recomputed)
 
 
-def merge_order_facts(spark: SparkSession, source_dir: str, namespace: str, table: str = "fct_orders") -> DataFrame:
-    """Upsert the stored order fact with orders loaded since its mark; return the stored result."""
+ORDER_PARTITION = "order_quarter"
+
+
+def _partitioned(fact: DataFrame) -> DataFrame:
+    return fact.select(*ORDER_FACT_COLUMNS, quarter_start("order_date").alias(ORDER_PARTITION))
+
+
+def merge_order_facts(
+    spark: SparkSession, source_dir: str, namespace: str, table: str = "fct_orders_incremental"
+) -> DataFrame:
+    """Upsert the stored order fact with orders loaded since its mark; return the stored result.
+
+    The stored fact is partitioned by order quarter. A run recomputes the changed orders,
+    then rewrites only the quarters that hold a changed order, before or after the change,
+    with dynamic partition overwrite; every other quarter's files stay as they are. The
+    rows to write are checkpointed first (to ``spark.checkpoint.dir``), which cuts their
+    lineage from the table being overwritten. The new mark is recorded after the write: a
+    run stopped before that repeats the same keys and converges to the same table.
+    """
     ns = Namespace(spark, namespace).ensure()
     sources = RawSources(spark, source_dir)
     raw_orders, raw_lines = sources.table("raw_orders"), sources.table("raw_lineitem")
     mark = _parse_mark(ns.property(table, MARK_PROPERTY))
-    stored = ns.table(table) if ns.has(table) else None
     new_mark = max(
         (m for m in (_latest(raw_orders, "o_loaded_at"), _latest(raw_lines, "l_loaded_at"), mark) if m),
         default=None,
     )
-    merged = merged_order_fact(stored, raw_orders, raw_lines, mark)
-    props = {MARK_PROPERTY: new_mark.isoformat()} if new_mark else None
-    return ns.publish(table, merged, properties=props)
+    if not ns.has(table):
+        full = merged_order_fact(None, raw_orders, raw_lines, None)
+        (
+            _partitioned(full)
+            .write.format("parquet")
+            .partitionBy(ORDER_PARTITION)
+            .option("partitionOverwriteMode", "dynamic")
+            .saveAsTable(ns.qualified(table))
+        )
+    else:
+        stored = ns.table(table)
+        changed = changed_order_keys(raw_orders, raw_lines, mark)
+        recomputed = _partitioned(merged_order_fact(None, raw_orders, raw_lines, mark))
+        touched = (
+            stored.join(changed, on="order_key", how="left_semi")
+            .select(ORDER_PARTITION)
+            .unionByName(recomputed.select(ORDER_PARTITION))
+            .distinct()
+        )
+        kept = (
+            stored.join(touched, stored[ORDER_PARTITION].eqNullSafe(touched[ORDER_PARTITION]), "left_semi")
+            .join(changed, on="order_key", how="left_anti")
+            .select(*ORDER_FACT_COLUMNS, ORDER_PARTITION)
+        )
+        rows = kept.unionByName(recomputed).checkpoint(eager=True)
+        view = f"__merge_{ns.name}_{table}"
+        rows.createOrReplaceTempView(view)
+        cols = ", ".join(f"`{c}`" for c in (*ORDER_FACT_COLUMNS, ORDER_PARTITION))
+        spark.sql(f"INSERT OVERWRITE TABLE {ns.qualified(table)} PARTITION ({ORDER_PARTITION}) SELECT {cols} FROM `{view}`")
+        spark.catalog.dropTempView(view)
+    if new_mark is not None:
+        spark.sql(f"ALTER TABLE {ns.qualified(table)} SET TBLPROPERTIES ('{MARK_PROPERTY}' = '{new_mark.isoformat()}')")
+    return ns.table(table).select(*ORDER_FACT_COLUMNS)
 
 
 def upserted_customer_dimension(

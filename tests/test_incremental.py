@@ -52,11 +52,27 @@ def test_split_is_real(spark, odd, split):
     assert 0 < n_early < n_all
 
 
+def _partition_files(spark, qualified: str) -> dict[str, set[str]]:
+    location = next(
+        r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect() if r[0] == "Location"
+    ).removeprefix("file:")
+    return {
+        part: set(os.listdir(os.path.join(location, part)))
+        for part in os.listdir(location)
+        if part.startswith("order_quarter=")
+    }
+
+
 def test_merge_order_facts_equals_full_build(spark, odd, split):
     early, _ = split
     ns = _ns("merge")
     incremental.merge_order_facts(spark, early, ns)
+    qualified = f"{ns}.fct_orders_incremental"
+    before = _partition_files(spark, qualified)
     merged = incremental.merge_order_facts(spark, odd, ns)
+    after = _partition_files(spark, qualified)
+    untouched = [p for p in before if before[p] == after.get(p)]
+    assert untouched and len(untouched) < len(after)
     _same(merged, SalesModels.from_path(spark, odd).fct_orders)
     rerun = incremental.merge_order_facts(spark, odd, ns)
     _same(rerun, SalesModels.from_path(spark, odd).fct_orders)
