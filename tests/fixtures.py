@@ -1,4 +1,6 @@
-"""Small raw tables built by the tests, written as Parquet files with the declared schemas."""
+"""Small raw tables built by the tests, written as Parquet files with the declared schemas.
+
+Every row here is made up for the tests."""
 
 from __future__ import annotations
 
