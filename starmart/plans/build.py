@@ -14,14 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import checks
-from starmart.plans.models import (
-    INTERMEDIATE_MODELS,
-    MART_MODELS,
-    MODEL_INPUTS,
-    STAGING_MODELS,
-    SalesModels,
-)
 from starmart.plans import views
+from starmart.plans.models import MART_MODELS, MODEL_INPUTS, SalesModels
 from starmart.plans.publish import Namespace, row_counts
 from starmart.sources.raw import RawSources
 
