@@ -125,14 +125,16 @@ def build_checked(spark: SparkSession, source_dir: str, namespace: str) -> DataF
         slot = ns.stage(mart, models[mart], bucket_by=(bucket_count(spark), column) if column else None)
         staged[mart] = slot
         models.provide(mart, spark.table(ns.qualified(slot)))
-    results = checks.run_data_tests(models.__getitem__)
-    failing_rows = results.where(F.col("failures") > 0).select("model").distinct().collect()
-    failed = {r["model"] for r in failing_rows}
+    tests = checks.run_data_tests(models.__getitem__)
+    # One row per declared test (31): computed once, then used both to gate publishing
+    # and as the result, so the result describes exactly the data that was gated.
+    outcome = tests.collect()
+    failed = {r["model"] for r in outcome if r["failures"] > 0}
     for mart in MART_MODELS:
         if mart in failed or _upstream_closure(mart) & failed:
             continue
         ns.point(mart, staged[mart])
-    return results
+    return spark.createDataFrame(outcome, tests.schema)
 
 
 def run_data_tests(spark: SparkSession, source_dir: str, namespace: str) -> DataFrame:
