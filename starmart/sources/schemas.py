@@ -4,7 +4,8 @@ Money, rates and quantities are ``decimal(12,2)``, calendar dates are ``date`` a
 times are ``timestamp`` instants. Every column is nullable: the extract is not cleaned.
 
 ``OPTIONAL`` lists the descriptive columns a source may lack; they read as typed NULLs so
-every downstream schema stays whole. A missing key or measure column is an error.
+every downstream schema stays whole. Any other missing column (a key, a measure, a load
+time the incremental jobs rely on) is an error.
 """
 
 from __future__ import annotations
@@ -105,14 +106,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 OPTIONAL: dict[str, frozenset[str]] = {
     "raw_region": frozenset({"r_comment"}),
     "raw_nation": frozenset({"n_comment"}),
-    "raw_customer": frozenset({"c_address", "c_phone", "c_comment", "c_loaded_at"}),
+    "raw_customer": frozenset({"c_address", "c_phone", "c_comment"}),
     "raw_supplier": frozenset({"s_address", "s_phone", "s_comment"}),
     "raw_part": frozenset({"p_mfgr", "p_container", "p_comment"}),
     "raw_partsupp": frozenset({"ps_comment"}),
-    "raw_orders": frozenset({"o_clerk", "o_shippriority", "o_comment", "o_loaded_at"}),
-    "raw_lineitem": frozenset(
-        {"l_commitdate", "l_receiptdate", "l_shipinstruct", "l_shipmode", "l_comment", "l_loaded_at"}
-    ),
+    "raw_orders": frozenset({"o_clerk", "o_shippriority", "o_comment"}),
+    "raw_lineitem": frozenset({"l_commitdate", "l_receiptdate", "l_shipinstruct", "l_shipmode", "l_comment"}),
 }
 
 SOURCE_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)

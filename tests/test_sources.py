@@ -51,6 +51,7 @@ def test_compatible_types_are_cast(spark):
             "l_returnflag": pa.array(["N"]),
             "l_linestatus": pa.array(["O"]),
             "l_shipdate": pa.array([dt.datetime(1996, 3, 13)], pa.timestamp("us")),
+            "l_loaded_at": pa.array([dt.datetime(1996, 3, 20)], pa.timestamp("us", tz="UTC")),
         },
         "raw_lineitem",
     )
@@ -62,8 +63,9 @@ def test_compatible_types_are_cast(spark):
 
 def test_missing_key_or_measure_is_an_error(spark):
     folder = _write_arrow({"l_partkey": pa.array([2], pa.int64())}, "raw_lineitem")
-    with pytest.raises(SourceSchemaError, match="l_orderkey"):
+    with pytest.raises(SourceSchemaError, match="l_orderkey") as err:
         RawSources(spark, folder).table("raw_lineitem")
+    assert "l_loaded_at" in str(err.value) and "l_shipmode" not in str(err.value)
 
 
 def test_incompatible_type_is_an_error(spark):
