@@ -55,14 +55,19 @@ def fct_orders(stg_orders: DataFrame, line_fact: DataFrame) -> DataFrame:
     return stg_orders.select(*_HEADER).join(totals, on="order_key", how="left").select(*ORDER_FACT_COLUMNS)
 
 
-def fct_orders_from_totals(stg_orders: DataFrame, totals: DataFrame) -> DataFrame:
+def fct_orders_from_totals(
+    stg_orders: DataFrame, totals: DataFrame, all_headers: DataFrame | None = None
+) -> DataFrame:
     """Order fact from per-key line totals (as ``line_totals`` returns them) and headers.
 
-    Header copies are counted per key with a map-side combined count, the totals are
-    scaled by that count, and the result is left-joined to every header.
+    Header copies are counted per key with a map-side combined count over ``all_headers``
+    (by default the headers themselves; pass every stored header when ``stg_orders`` is a
+    subset), the totals are scaled by that count, and the result is left-joined to every
+    header of ``stg_orders``.
     """
     keyed = F.col("order_key").isNotNull()
-    copies = stg_orders.where(keyed).groupBy("order_key").agg(F.count(F.lit(1)).alias("copies"))
+    counted = stg_orders if all_headers is None else all_headers
+    copies = counted.where(keyed).groupBy("order_key").agg(F.count(F.lit(1)).alias("copies"))
     k = F.col("copies")
     scaled = totals.where(keyed).join(copies, on="order_key", how="inner").select(
         "order_key",

@@ -74,3 +74,22 @@ def test_streams_resume_without_loss_or_repeats(spark, odd, arrivals):
     totals = streams.current_totals(ns.table("order_totals"))
     _same(totals, orders.line_totals(models.int_lineitem_revenue))
     _same(final_report, models.mart_sales_by_nation_quarter)
+
+
+def test_report_stays_exact_when_batches_split_lines_from_headers(spark, odd):
+    folder = tempfile.mkdtemp(prefix="starmart-chunks-")
+    for name in ("raw_lineitem", "raw_orders"):
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        step = table.num_rows // 4 + 1
+        for i in range(4):
+            pq.write_table(table.slice(i * step, step), os.path.join(folder, f"{name}-part{i}.parquet"))
+    models = SalesModels.from_path(spark, odd)
+    ns = Namespace(spark, f"chunks_{uuid.uuid4().hex[:8]}").ensure()
+    report = SalesReportStream(ns, models.dim_customers, f"{streams.checkpoint_root(spark)}/{ns.name}/report")
+
+    def one_file_per_batch(name):
+        return streams.source_stream(spark, folder, name, file_pattern=f"{name}-part*.parquet", max_files_per_trigger=1)
+
+    final = report.run_available(one_file_per_batch("raw_orders"), one_file_per_batch("raw_lineitem"))
+    _same(final, models.mart_sales_by_nation_quarter)
+    assert ns.table(SalesReportStream.TOTALS).select("batch_id").distinct().count() >= 4
