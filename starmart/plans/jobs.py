@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import checks, loads, sales, supply, versions
+from starmart.operators import checks, loads, sales, staging, supply, versions
 from starmart.plans import build, incremental
 from starmart.plans.models import SalesModels
 from starmart.sources.raw import RawSources
@@ -404,10 +404,14 @@ def stream_line_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the order lines into the line fact, joined with the stored order headers."""
     ns = build.Namespace(spark, _fresh_namespace("stream_lines")).ensure()
     checkpoint = f"{streams.checkpoint_root(spark)}/{ns.name}/line_fact"
-    stg_orders = _models(spark, source_dir).stg_orders
-    query = streams.start_line_fact(_stream_of(spark, source_dir, "raw_lineitem"), stg_orders, ns, "line_fact", checkpoint)
+    sources = RawSources(spark, source_dir)
+
+    def headers() -> DataFrame:
+        return staging.stg_orders(sources.table("raw_orders"))
+
+    query = streams.start_line_fact(_stream_of(spark, source_dir, "raw_lineitem"), headers, ns, "line_fact", checkpoint)
     query.awaitTermination()
-    return ns.table("line_fact")
+    return streams.stored_line_fact(ns, "line_fact")
 
 
 def stream_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:

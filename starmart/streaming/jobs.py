@@ -5,8 +5,8 @@ schema; each query keeps its progress in a checkpoint under the session's
 ``spark.checkpoint.dir`` (the shared folder the cluster names), so a restarted query
 resumes where it stopped without losing or repeating input.
 
-* The line fact is a stream-static left join of arriving lines to the stored order
-  headers, appended to a table by the exactly-once file sink.
+* The line fact joins each micro-batch of arriving lines to the order headers as stored
+  at that moment and writes the batch to its own partition of a table.
 * Per-order totals are a stateful streaming aggregation in update mode, kept in the
   RocksDB state store (state grows with the number of orders and must not live on the
   JVM heap). No watermark is set: a late line still updates its order. Each micro-batch's
@@ -56,25 +56,50 @@ def source_stream(
     return reader.parquet(folder)
 
 
-def line_fact_rows(line_stream: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """The line fact (without audit stamps) over arriving raw lines and stored headers."""
-    revenue = lines.int_lineitem_revenue(staging.stg_lineitems(line_stream))
+def line_fact_rows(line_rows: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """The line fact (without audit stamps) over raw lines and the stored headers."""
+    revenue = lines.int_lineitem_revenue(staging.stg_lineitems(line_rows))
     return lines.attach_headers(revenue, stg_orders).select(*LINE_FACT_COLUMNS)
 
 
 def start_line_fact(
-    line_stream: DataFrame, stg_orders: DataFrame, ns: Namespace, table: str, checkpoint: str, once: bool = True
+    line_stream: DataFrame,
+    headers: Callable[[], DataFrame],
+    ns: Namespace,
+    table: str,
+    checkpoint: str,
+    once: bool = True,
 ) -> StreamingQuery:
-    """Append the line fact of arriving lines to ``ns.table`` (created if absent)."""
+    """Append the line fact of arriving lines to ``ns.table``, partitioned by micro-batch.
+
+    ``headers`` returns the staged order headers as stored now; it is called for every
+    micro-batch, so headers that land while the stream runs are joined too (a plain
+    stream-static join would keep the file listing of its start). Each batch overwrites
+    its own ``batch_id`` partition, so a replayed batch never appends twice.
+    """
     ns.ensure()
-    writer = (
-        line_fact_rows(line_stream, stg_orders)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
+    if not ns.has(table):
+        schema = line_fact_rows(_empty_raw(ns.spark, "raw_lineitem"), headers()).schema
+        schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        (
+            ns.spark.createDataFrame([], schema)
+            .write.format("parquet")
+            .partitionBy("batch_id")
+            .saveAsTable(ns.qualified(table))
+        )
+    write = _overwrite_batch(ns, table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write(line_fact_rows(batch, headers()), batch_id)
+
+    writer = line_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.toTable(ns.qualified(table))
+    return writer.start()
+
+
+def stored_line_fact(ns: Namespace, table: str) -> DataFrame:
+    """The line fact written by ``start_line_fact``, without its batch column."""
+    return ns.table(table).select(*LINE_FACT_COLUMNS)
 
 
 def order_totals_rows(line_stream: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.operators import orders
+from starmart.operators import orders, staging
 from starmart.plans.models import SalesModels
 from starmart.plans.publish import Namespace
+from starmart.sources.raw import RawSources
 from starmart.streaming import jobs as streams
 from starmart.streaming.jobs import SalesReportStream
 
@@ -56,7 +58,11 @@ def test_streams_resume_without_loss_or_repeats(spark, odd, arrivals):
 
     def run_all():
         streams.start_line_fact(
-            _stream(spark, folder, "raw_lineitem"), models.stg_orders, ns, "line_fact", f"{root}/line_fact"
+            _stream(spark, folder, "raw_lineitem"),
+            lambda: models.stg_orders,
+            ns,
+            "line_fact",
+            f"{root}/line_fact",
         ).awaitTermination()
         streams.start_order_totals(
             _stream(spark, folder, "raw_lineitem"), ns, "order_totals", f"{root}/totals"
@@ -64,11 +70,11 @@ def test_streams_resume_without_loss_or_repeats(spark, odd, arrivals):
         return report.run_available(_stream(spark, folder, "raw_orders"), _stream(spark, folder, "raw_lineitem"))
 
     run_all()
-    half = ns.table("line_fact").count()
+    half = streams.stored_line_fact(ns, "line_fact").count()
     add_second_half()
     final_report = run_all()
 
-    line_fact = ns.table("line_fact")
+    line_fact = streams.stored_line_fact(ns, "line_fact")
     assert half < line_fact.count()
     _same(line_fact, models.fct_order_line_items.drop("created_dttm", "updated_dttm"))
     totals = streams.current_totals(ns.table("order_totals"))
@@ -93,3 +99,34 @@ def test_report_stays_exact_when_batches_split_lines_from_headers(spark, odd):
     final = report.run_available(one_file_per_batch("raw_orders"), one_file_per_batch("raw_lineitem"))
     _same(final, models.mart_sales_by_nation_quarter)
     assert ns.table(SalesReportStream.TOTALS).select("batch_id").distinct().count() >= 4
+
+
+def test_line_fact_joins_headers_that_land_while_streaming(spark, odd):
+    lines_dir = tempfile.mkdtemp(prefix="starmart-lines-")
+    headers_dir = tempfile.mkdtemp(prefix="starmart-headers-")
+    lines = pq.read_table(os.path.join(odd, "raw_lineitem.parquet"))
+    orders_all = pq.read_table(os.path.join(odd, "raw_orders.parquet"))
+    half = orders_all.num_rows // 2
+    pq.write_table(orders_all.slice(0, half), os.path.join(headers_dir, "raw_orders.parquet"))
+    pq.write_table(lines.slice(0, 1000), os.path.join(lines_dir, "raw_lineitem-part1.parquet"))
+    ns = Namespace(spark, f"landing_{uuid.uuid4().hex[:8]}").ensure()
+    checkpoint = f"{streams.checkpoint_root(spark)}/{ns.name}/line_fact"
+
+    def headers():
+        return staging.stg_orders(RawSources(spark, headers_dir).table("raw_orders"))
+
+    def run():
+        stream = streams.source_stream(spark, lines_dir, "raw_lineitem", file_pattern="raw_lineitem-part*.parquet")
+        streams.start_line_fact(stream, headers, ns, "line_fact", checkpoint).awaitTermination()
+
+    run()
+    pq.write_table(orders_all.slice(half), os.path.join(headers_dir, "raw_orders-late.parquet"))
+    second_file = os.path.join(lines_dir, "raw_lineitem-part2.parquet")
+    pq.write_table(lines.slice(1000), second_file)
+    run()
+    stored = ns.table("line_fact")
+    last = stored.agg(F.max("batch_id")).first()[0]
+    second_batch = stored.where(F.col("batch_id") == last).drop("batch_id")
+    second_lines = RawSources(spark, lines_dir, layout="raw_lineitem-part2.parquet").table("raw_lineitem")
+    _same(second_batch, streams.line_fact_rows(second_lines, headers()))
+    assert streams.stored_line_fact(ns, "line_fact").count() >= lines.num_rows
