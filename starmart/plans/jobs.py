@@ -426,9 +426,10 @@ def stream_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_sales_by_nation_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream order headers and lines into the stored sales report; return the report."""
     ns = build.Namespace(spark, _fresh_namespace("stream_sales")).ensure()
-    report = streams.SalesReportStream(
-        ns, _models(spark, source_dir).dim_customers, f"{streams.checkpoint_root(spark)}/{ns.name}/sales_report"
-    )
+    def dim_customers() -> DataFrame:
+        return _models(spark, source_dir).dim_customers
+
+    report = streams.SalesReportStream(ns, dim_customers, f"{streams.checkpoint_root(spark)}/{ns.name}/sales_report")
     return report.run_available(
         _stream_of(spark, source_dir, "raw_orders"), _stream_of(spark, source_dir, "raw_lineitem")
     )

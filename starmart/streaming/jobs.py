@@ -182,9 +182,11 @@ class SalesReportStream:
     TOTALS = "stream_order_line_partials"
     REPORT = "mart_sales_by_nation_quarter"
 
-    def __init__(self, ns: Namespace, dim_customers: DataFrame, checkpoint: str):
+    def __init__(self, ns: Namespace, dim_customers: DataFrame | Callable[[], DataFrame], checkpoint: str):
+        """``dim_customers`` is the customer dimension, or a function returning it as stored
+        now (called at every refresh, so customers that land while streaming are seen)."""
         self.ns = ns
-        self.dim_customers = dim_customers
+        self._customers = dim_customers if callable(dim_customers) else (lambda: dim_customers)
         self.checkpoint = checkpoint.rstrip("/")
 
     def _arrivals(self, header_stream: DataFrame, line_stream: DataFrame) -> DataFrame:
@@ -279,7 +281,7 @@ class SalesReportStream:
             F.sum("gross_revenue").cast(GROSS_REVENUE_TYPE).alias("gross_revenue"),
         )
         fact = orders.fct_orders_from_totals(selected.select(*STAGED_ORDER_COLUMNS), totals, copies)
-        report = sales.mart_sales_by_nation_quarter(fact, self.dim_customers)
+        report = sales.mart_sales_by_nation_quarter(fact, self._customers())
         stored_cols = self.ns.table(self.REPORT).columns
         self._overwrite(self.REPORT, report.select(*stored_cols), (QUARTER,))
 
