@@ -341,9 +341,13 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.build_marts(spark, source_dir, _fresh_namespace("build"))
 
 
+PUBLISHED_NAMESPACE = "sales_published"
+
+
 def publish_namespace(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the eight marts into a new namespace; rows per mart."""
-    return build.publish_namespace(spark, source_dir, _fresh_namespace("publish"))
+    """Publish the eight marts into the namespace ``sales_published``, replacing its
+    earlier contents in place; rows per mart."""
+    return build.publish_namespace(spark, source_dir, PUBLISHED_NAMESPACE)
 
 
 def build_checked(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
@@ -144,3 +145,19 @@ def test_views_count_rows_and_follow_their_inputs(spark):
     write_tables(tables, folder)
     assert spark.table("stg_orders").count() == 8
     assert spark.table("int_order_line_items_joined").where("order_key = 999 AND customer_key = 1").count() == 1
+
+
+def test_publish_survives_folders_left_by_an_earlier_catalog(spark, edge_dir):
+    name = _ns("leftover")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    # A slot folder the catalog does not know, as a catalog that did not outlive its session leaves it.
+    leftover = os.path.join(warehouse, f"{name}.db", "fct_orders__a")
+    os.makedirs(leftover)
+    with open(os.path.join(leftover, "part-0.parquet"), "wb") as handle:
+        handle.write(b"not data")
+    ns = Namespace(spark, name).ensure()
+    fact = SalesModels.from_path(spark, edge_dir).fct_orders
+    stored = ns.publish("fct_orders", fact)
+    assert stored.count() == fact.count()
+    assert ns.live_slot("fct_orders") != "fct_orders__a"
+    assert os.path.exists(os.path.join(leftover, "part-0.parquet"))
