@@ -301,19 +301,24 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.revenue_reconciliation(_models(spark, source_dir).__getitem__)
 
 
+def _stored_marts(spark: SparkSession, source_dir: str, purpose: str, marts: tuple[str, ...]) -> build.Namespace:
+    """Build just ``marts`` (in dependency order) into a new namespace and return it."""
+    ns = build.Namespace(spark, _fresh_namespace(purpose)).ensure()
+    models = SalesModels(RawSources(spark, source_dir), run_ts=build.build_start(), fold_line_fact=False)
+    build.write_marts(models, ns, marts)
+    return ns
+
+
 def check_order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order-fact rows that disagree with their stored lines, after a fresh build."""
-    ns = _fresh_namespace("rollup")
-    build.build_marts(spark, source_dir, ns)
-    stored = build.Namespace(spark, ns)
+    """Order-fact rows that disagree with their stored lines, after storing both facts."""
+    stored = _stored_marts(spark, source_dir, "rollup", ("fct_order_line_items", "fct_orders"))
     return checks.check_order_rollup(stored.table("fct_orders"), stored.table("fct_order_line_items"))
 
 
 def check_report_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarters where the stored sales report disagrees with the stored order fact."""
-    ns = _fresh_namespace("report")
-    build.build_marts(spark, source_dir, ns)
-    stored = build.Namespace(spark, ns)
+    marts = ("dim_nations", "dim_customers", "fct_order_line_items", "fct_orders", "mart_sales_by_nation_quarter")
+    stored = _stored_marts(spark, source_dir, "report", marts)
     return checks.check_report_rollup(stored.table("fct_orders"), stored.table("mart_sales_by_nation_quarter"))
 
 
