@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import per_unit
 from starmart.operators import checks
 from starmart.plans import jobs
 from starmart.plans.models import ALL_MODELS, SalesModels
@@ -205,3 +206,10 @@ def test_empty_sources_give_empty_models_and_zero_failures(spark):
     assert len(rows) == 31 and all(r["failures"] == 0 for r in rows)
     grain = checks.grain_report(models.__getitem__).collect()
     assert all(r["repeated_keys"] == 0 and r["extra_rows"] == 0 for r in grain)
+
+
+def test_per_order_average_rounds_half_up_to_six_places(spark):
+    rows = [(D("2.0000"), 3), (D("1.0000"), 3), (D("0.0000005"), 1), (D("5.0000"), 0), (None, 2)]
+    df = spark.createDataFrame(rows, "net decimal(38,7), n bigint")
+    got = [r[0] for r in df.select(per_unit("net", "n")).collect()]
+    assert got == [D("0.666667"), D("0.333333"), D("0.000001"), None, None]
