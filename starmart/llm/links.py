@@ -13,15 +13,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write a frame to the session's checkpoint folder and go on from there."""
-    context = frame.sparkSession.sparkContext
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all machines share; a temporary one where none is set."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a frame to the checkpoint folder and go on from there."""
+    checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
