@@ -6,12 +6,15 @@ that passes may still be absent, one that is stopped is certainly absent.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: 2**22 bits are half a megabyte.
-BITS = 1 << 22
+#: 2**24 bits are two megabytes.
+BITS = 1 << 24
 
 
 def bitmap_of(frame: DataFrame, column: str) -> np.ndarray:
@@ -28,3 +31,14 @@ def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of these uint64 hashes may be in the bitmap."""
     words = bitmap[(hashes & np.uint64(BITS - 1)) >> np.uint64(6)]
     return (words >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+
+
+def only_held(frame: DataFrame, column: str, bitmap: np.ndarray) -> DataFrame:
+    """Drop rows whose long ``column`` is certainly not in the bitmap, before they are shuffled for a join."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch[column].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            yield batch.filter(pa.array(may_hold(bitmap, values)))
+
+    return frame.mapInArrow(kept, frame.schema)

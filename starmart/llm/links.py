@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.bitmap import bitmap_of, only_held
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which all machines share; a temporary one where none is set."""
@@ -31,29 +34,55 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _ranked(name: str) -> Column:
-    return F.struct(F.xxhash64(name).alias("rank"), F.col(name).alias("node"))
+#: A graph contracted to so few edges (two megabytes) is finished by a single task.
+FEW_EDGES = 100_000
+
+
+def _ranked(name: str, random: bool) -> Column:
+    return F.struct((F.xxhash64(name) if random else F.lit(0)).alias("rank"), F.col(name).alias("node"))
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest node that each node of a small graph reaches."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        path = []
+        while above.setdefault(node, node) != node:
+            path.append(node)
+            node = above[node]
+        above.update(dict.fromkeys(path, node))
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted((top(a), top(b)))
+            above[high] = low
+    yield pa.RecordBatch.from_pydict({"a": list(above), "to": [top(node) for node in list(above)]}, schema=pa.schema([("a", pa.int64()), ("to", pa.int64())]))
 
 
 def components(edges: DataFrame) -> DataFrame:
     """Return ``(id, component)`` for every node of ``edges (a, b)``; ``component`` is the smallest id it reaches.
 
-    Each round maps every node to its neighbour of lowest random rank and contracts the
-    graph, so that long chains take a logarithmic number of rounds.
+    Each round maps every node to a neighbour and contracts the graph: first to that of the
+    smallest id, which resolves stars at once, then to that of lowest random rank, so that long
+    chains take a logarithmic number of rounds. A small rest is finished by one task.
     """
     left = stored(edges.select("a", "b").where("a <> b").distinct())
-    rounds = []
-    while not left.isEmpty():
-        both = left.union(left.select("b", "a"))
-        near = both.groupBy("a").agg(F.min(_ranked("b")).alias("low"))
-        near = stored(near.select("a", F.least("low", _ranked("a"))["node"].alias("to")))
+    rounds: list[DataFrame] = []
+    while (count := left.count()) > FEW_EDGES:
+        rank = partial(_ranked, random=bool(rounds))
+        near = left.union(left.select("b", "a")).groupBy("a").agg(F.min(rank("b")).alias("low"))
+        near = stored(near.select("a", F.least("low", rank("a"))["node"].alias("to")))
         rounds.append(near)
         left = left.join(near, "a").select(F.col("to").alias("x"), "b")
         left = left.join(near.withColumnRenamed("a", "b"), "b").select(F.col("x").alias("a"), F.col("to").alias("b"))
         left = stored(left.where("a <> b").distinct())
-    if not rounds:
-        return left.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    if count or not rounds:
+        rounds.append(left.coalesce(1).mapInArrow(_joined, "a long, to long"))
     label = rounds[-1].withColumnRenamed("to", "label")
+    if len(rounds) == 1 and count:
+        return stored(label.select(F.col("a").alias("id"), F.col("label").alias("component")))
     for near in reversed(rounds[:-1]):
         label = near.join(label.withColumnRenamed("a", "to"), "to", "left").select("a", F.coalesce("label", "to").alias("label"))
     lowest = label.groupBy("label").agg(F.min("a").alias("component"))
@@ -62,8 +91,10 @@ def components(edges: DataFrame) -> DataFrame:
 
 def families(keys: DataFrame) -> DataFrame:
     """Return ``(id, component)`` for the ids of ``keys (key, id)`` that share keys, directly or through others."""
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    return components(keys.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub")
+    hubs = stored(hubs)
+    shared = only_held(keys, "key", bitmap_of(hubs, "key"))
+    return components(shared.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Table]:
@@ -120,7 +151,7 @@ def checked_links(family: DataFrame, records: DataFrame, check: Callable[[pa.Tab
             yield pa.RecordBatch.from_pydict({"a": ids[some], "b": ids[first[some]], "parted": np.full(len(some), table["blocks"][0].as_py() > 1)})
 
     tasks = int(family.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = placed.join(records, "id").repartition(tasks, "component", "cell").sortWithinPartitions("component", "cell")
+    rows = placed.join(only_held(records, "id", bitmap_of(family, "id")), "id").repartition(tasks, "component", "cell").sortWithinPartitions("component", "cell")
     found = stored(rows.mapInArrow(links, "a long, b long, parted boolean"))
     whole = found.where("not parted")
     whole = whole.select(F.col("a").alias("id"), F.col("b").alias("component")).union(whole.select("b", "b")).distinct()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from math import factorial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from starmart.llm.links import checked_links, connected, families, stored
 from starmart.llm.text import SPACED, mixed, shingle_sets, slices, words_of
 
-#: An index entry of this many expected shingles or fewer is likely shared by unlike sets.
-_ACCIDENT_COST = 200.0
+#: What an index entry that unlike sets share by accident costs, in entries.
+_ACCIDENT_COST = 50.0
 
 
 @lru_cache(maxsize=None)
@@ -42,15 +43,17 @@ def _allocation(low: int, high: int, percent: int) -> tuple[int, int, int]:
     shingle at most, or more than ``spare`` of the others are equal.
     """
     most = (100 - percent) * 2 * (high - 1) // (100 + percent)
-    best = None
-    for spare in range(min(most + 1, 6)):
-        for segments in range((most + 2 + spare) // 2, most + 2 + spare):
-            deletions, mean = most + 1 + spare - segments, (low + high) / 2 / segments
-            thin = (segments - deletions) * (1 + mean) * np.exp(-mean)
-            accidents = segments * np.exp(-0.6 * mean) + 100 * thin ** (spare + 1)
-            cost = segments + deletions * (1 + mean) + _ACCIDENT_COST * accidents
-            if best is None or cost < best[0]:
-                best = cost, segments, deletions, spare
+    best = (np.inf,)
+    for spare in range(min(most + 1, 40)):
+        segments = np.arange((most + 2 + spare) // 2, most + 2 + spare)
+        deletions = most + 1 + spare - segments
+        mean = (low + high) / 2 / segments
+        thin = (segments - deletions) * (1 + mean) * np.exp(-mean)
+        too_many = np.minimum(1, thin ** (spare + 1) / factorial(spare + 1))
+        accidents = segments * np.exp(-0.6 * mean) + 100 * too_many
+        cost = segments + deletions * (1 + mean) + _ACCIDENT_COST * accidents
+        k = int(cost.argmin())
+        best = min(best, (float(cost[k]), int(segments[k]), int(deletions[k]), spare))
     return best[1:]
 
 
@@ -140,8 +143,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     sets = stored(texts.mapInArrow(partial(_indexed, shingle=shingle, percent=percent), "doc_id long, n_shingles long, set_id long, entries array<long>"))
     # Equal sets are one record, that of the smallest doc_id.
     lowest = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id"))
-    records = stored(sets.join(lowest, "set_id").where("doc_id = id").dropDuplicates(["id"]).select("id", "entries"))
-    candidates = families(records.select(F.explode("entries").alias("key"), "id"))
+    candidates = families(sets.select(F.explode("entries").alias("key"), F.col("set_id").alias("id")))
+    candidates = stored(candidates.withColumnRenamed("id", "set_id").join(lowest, "set_id").select("id", "component"))
     linked = checked_links(candidates, texts.withColumnRenamed("doc_id", "id"), partial(_check, shingle=shingle, percent=percent))
     groups = lowest.join(linked, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return sets.join(groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
