@@ -82,20 +82,18 @@ def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
-def _indexed(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = shingle_sets(words_of(batch["text"], SPACED), shingle)
-        entries = [index_entries(s, percent) for s in sets]
-        whole = [mixed(np.array([mixed(s).sum(dtype=np.uint64) + np.uint64(len(s))])) for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(np.concatenate(whole).view(np.int64)),
-                pa.ListArray.from_arrays(np.cumsum([0, *map(len, entries)]).astype(np.int32), np.concatenate(entries).view(np.int64)),
-            ],
-            ["doc_id", "n_shingles", "set_id", "entries"],
-        )
+        whole = mixed(np.array([mixed(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], dtype=np.uint64))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(whole.view(np.int64))], ["doc_id", "n_shingles", "set_id"])
+
+
+def _entries(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        entries = [index_entries(s, percent) for s in shingle_sets(words_of(batch["text"], SPACED), shingle)]
+        ids = np.repeat(batch["doc_id"].to_numpy(), [len(e) for e in entries])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(ids)], ["key", "id"])
 
 
 def overlap_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -140,11 +138,12 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     than a shingle is one shingle; a null, empty or blank text has none and links with nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = stored(texts.mapInArrow(partial(_indexed, shingle=shingle, percent=percent), "doc_id long, n_shingles long, set_id long, entries array<long>"))
-    # Equal sets are one record, that of the smallest doc_id.
+    sets = stored(texts.mapInArrow(partial(_sets, shingle=shingle), "doc_id long, n_shingles long, set_id long"))
+    # Equal sets are checked as one record, that of the smallest doc_id.
     lowest = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id"))
-    candidates = families(sets.select(F.explode("entries").alias("key"), F.col("set_id").alias("id")))
-    candidates = stored(candidates.withColumnRenamed("id", "set_id").join(lowest, "set_id").select("id", "component"))
+    # The index is larger than the texts' words are many: it is made anew for each use, not stored.
+    candidates = families(texts.mapInArrow(partial(_entries, shingle=shingle, percent=percent), "key long, id long"))
+    candidates = stored(candidates.join(lowest.select("id"), "id"))
     linked = checked_links(candidates, texts.withColumnRenamed("doc_id", "id"), partial(_check, shingle=shingle, percent=percent))
     groups = lowest.join(linked, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return sets.join(groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
