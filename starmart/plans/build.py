@@ -24,7 +24,7 @@ STAMP_COLUMNS = ("created_dttm", "updated_dttm")
 
 def build_start() -> dt.datetime:
     """The build's start time, stamped on every line-fact row of the build."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def sink_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,31 +51,10 @@ def _mart_order(marts: Iterable[str]) -> list[str]:
     return [m for m in MART_MODELS if m in wanted]
 
 
-# Stored layout of the marts that later steps join or aggregate on a key: the line fact is
-# rolled up per order, and the order fact meets the customer dimension on the customer.
-MART_BUCKET_COLUMN = {
-    "fct_order_line_items": "order_key",
-    "fct_orders": "customer_key",
-    "dim_customers": "customer_key",
-}
-
-
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets per bucketed mart: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def publish_mart(ns: Namespace, mart: str, df: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Publish one mart, bucketed on its join key where it has one; return the stored rows."""
-    column = MART_BUCKET_COLUMN.get(mart)
-    bucket_by = (buckets or bucket_count(ns.spark), column) if column else None
-    return ns.publish(mart, df, bucket_by=bucket_by)
-
-
 def write_marts(models: SalesModels, ns: Namespace, marts: Sequence[str] = MART_MODELS) -> None:
     """Write ``marts`` into ``ns`` in dependency order; consumers read stored upstream marts."""
     for mart in _mart_order(marts):
-        models.provide(mart, publish_mart(ns, mart, models[mart]))
+        models.provide(mart, ns.publish(mart, models[mart]))
 
 
 def build_marts(spark: SparkSession, source_dir: str, namespace: str) -> DataFrame:
@@ -121,8 +100,7 @@ def build_checked(spark: SparkSession, source_dir: str, namespace: str) -> DataF
     models = SalesModels(RawSources(spark, source_dir), run_ts=build_start(), fold_line_fact=False)
     staged: dict[str, str] = {}
     for mart in MART_MODELS:
-        column = MART_BUCKET_COLUMN.get(mart)
-        slot = ns.stage(mart, models[mart], bucket_by=(bucket_count(spark), column) if column else None)
+        slot = ns.stage(mart, models[mart])
         staged[mart] = slot
         models.provide(mart, spark.table(ns.qualified(slot)))
     tests = checks.run_data_tests(models.__getitem__)
@@ -174,7 +152,7 @@ def deferred_rebuild(
     target_ns = Namespace(spark, target).ensure()
     out: dict[str, DataFrame] = {}
     for mart in order:
-        stored = publish_mart(target_ns, mart, models[mart])
+        stored = target_ns.publish(mart, models[mart])
         models.provide(mart, stored)
         out[mart] = stored
     return out

@@ -19,7 +19,6 @@ same mark, brings to the same result.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,22 +37,25 @@ INITIAL_PARTITION = "initial"
 APPENDED_LINE_COLUMNS = (*LINE_FACT_COLUMNS, "loaded_at")
 
 
-def _parse_mark(text: str | None) -> dt.datetime | None:
-    return dt.datetime.fromisoformat(text) if text else None
+# A mark is a load time in microseconds since 1970 in UTC, so that no machine's time zone enters it.
 
 
-def _after(column: str, mark: dt.datetime | None) -> Column:
+def _parse_mark(text: str | None) -> int | None:
+    return int(text) if text else None
+
+
+def _after(column: str, mark: int | None) -> Column:
     if mark is None:
         return F.lit(True)
-    return F.col(column) > F.lit(mark).cast("timestamp")
+    return F.col(column) > F.timestamp_micros(F.lit(mark))
 
 
-def _latest(df: DataFrame, column: str) -> dt.datetime | None:
+def _latest(df: DataFrame, column: str) -> int | None:
     """The latest load time in ``df`` (one scalar brought to the driver)."""
-    return df.agg(F.max(column)).first()[0]
+    return df.agg(F.unix_micros(F.max(column))).first()[0]
 
 
-def lines_loaded_after(raw_lineitem: DataFrame, raw_orders: DataFrame, mark: dt.datetime | None) -> DataFrame:
+def lines_loaded_after(raw_lineitem: DataFrame, raw_orders: DataFrame, mark: int | None) -> DataFrame:
     """Lines loaded after ``mark`` with revenue and load time, paired with every header stored now."""
     fresh = staging.stage(raw_lineitem.where(_after("l_loaded_at", mark)), "stg_lineitems", {"l_loaded_at": "loaded_at"})
     revenue = lines.int_lineitem_revenue(fresh, keep=("loaded_at",))
@@ -70,7 +72,7 @@ def incremental_line_fact(
     ns = Namespace(spark, namespace).ensure()
     sources = RawSources(spark, source_dir)
     mark = _latest(ns.table(table), "loaded_at") if ns.has(table) else None
-    batch = mark.isoformat() if mark else INITIAL_PARTITION
+    batch = str(mark) if mark else INITIAL_PARTITION
     appended = lines_loaded_after(sources.table("raw_lineitem"), sources.table("raw_orders"), mark)
     if not ns.has(table):
         appended.withColumn("since", F.lit(batch)).write.format("parquet").partitionBy("since").saveAsTable(
@@ -87,32 +89,50 @@ def incremental_line_fact(
     return ns.table(table).where(F.col("since") == batch).select(*APPENDED_LINE_COLUMNS)
 
 
-def changed_order_keys(raw_orders: DataFrame, raw_lineitem: DataFrame, mark: dt.datetime | None) -> DataFrame:
+def changed_order_keys(raw_orders: DataFrame, raw_lineitem: DataFrame, mark: int | None) -> DataFrame:
     """Distinct non-NULL order keys with a header or a line loaded after ``mark``."""
     from_headers = raw_orders.where(_after("o_loaded_at", mark)).select(F.col("o_orderkey").alias("order_key"))
     from_lines = raw_lineitem.where(_after("l_loaded_at", mark)).select(F.col("l_orderkey").alias("order_key"))
     return from_headers.unionByName(from_lines).where(F.col("order_key").isNotNull()).distinct()
 
 
+def unkeyed_quarters(raw_orders: DataFrame, mark: int | None) -> DataFrame:
+    """Quarters of the headers with a NULL order key that were loaded after ``mark``."""
+    fresh = raw_orders.where(F.col("o_orderkey").isNull() & _after("o_loaded_at", mark))
+    return fresh.select(quarter_start("o_orderdate").alias("unkeyed_quarter")).distinct()
+
+
+def _in_quarters(df: DataFrame, date: str, quarters: DataFrame, how: str) -> DataFrame:
+    return df.join(quarters, quarter_start(date).eqNullSafe(F.col("unkeyed_quarter")), how)
+
+
+def _without_unkeyed(fact: DataFrame, quarters: DataFrame) -> DataFrame:
+    """The order fact without its NULL-key rows of these quarters."""
+    unkeyed = _in_quarters(fact.where(F.col("order_key").isNull()), "order_date", quarters, "left_anti")
+    return fact.where(F.col("order_key").isNotNull()).unionByName(unkeyed)
+
+
 def merged_order_fact(
-    stored: DataFrame | None, raw_orders: DataFrame, raw_lineitem: DataFrame, mark: dt.datetime | None
+    stored: DataFrame | None, raw_orders: DataFrame, raw_lineitem: DataFrame, mark: int | None
 ) -> DataFrame:
     """The stored order fact with every changed order recomputed from all its raw rows.
 
-    Headers with a NULL key loaded after the mark are inserted; other rows stay.
+    Headers with a NULL key can't be told apart: if any was loaded after the mark, all of its
+    quarter are read again and replace the stored ones. Other rows stay.
     """
     changed = changed_order_keys(raw_orders, raw_lineitem, mark)
     headers = raw_orders.join(changed.withColumnRenamed("order_key", "o_orderkey"), "o_orderkey", "left_semi")
-    new_unkeyed = raw_orders.where(F.col("o_orderkey").isNull() & _after("o_loaded_at", mark))
+    quarters = unkeyed_quarters(raw_orders, mark)
+    unkeyed = _in_quarters(raw_orders.where(F.col("o_orderkey").isNull()), "o_orderdate", quarters, "left_semi")
     order_lines = raw_lineitem.join(changed.withColumnRenamed("order_key", "l_orderkey"), "l_orderkey", "left_semi")
     recomputed = orders.fct_orders_from_lines(
-        staging.stg_orders(headers.unionByName(new_unkeyed)),
+        staging.stg_orders(headers.unionByName(unkeyed)),
         lines.int_lineitem_revenue(staging.stg_lineitems(order_lines)),
     )
     if stored is None:
         return recomputed
     kept = stored.select(*ORDER_FACT_COLUMNS).join(changed, on="order_key", how="left_anti")
-    return kept.unionByName(recomputed)
+    return _without_unkeyed(kept, quarters).unionByName(recomputed)
 
 
 ORDER_PARTITION = "order_quarter"
@@ -166,6 +186,7 @@ def merge_order_facts(
             .join(changed, on="order_key", how="left_anti")
             .select(*ORDER_FACT_COLUMNS, ORDER_PARTITION)
         )
+        kept = _without_unkeyed(kept, unkeyed_quarters(raw_orders, mark))
         rows = kept.unionByName(recomputed).checkpoint(eager=True)
         view = f"__merge_{ns.name}_{table}"
         rows.createOrReplaceTempView(view)
@@ -173,17 +194,17 @@ def merge_order_facts(
         spark.sql(f"INSERT OVERWRITE TABLE {ns.qualified(table)} PARTITION ({ORDER_PARTITION}) SELECT {cols} FROM `{view}`")
         spark.catalog.dropTempView(view)
     if new_mark is not None:
-        spark.sql(f"ALTER TABLE {ns.qualified(table)} SET TBLPROPERTIES ('{MARK_PROPERTY}' = '{new_mark.isoformat()}')")
+        spark.sql(f"ALTER TABLE {ns.qualified(table)} SET TBLPROPERTIES ('{MARK_PROPERTY}' = '{new_mark}')")
     return ns.table(table).select(*ORDER_FACT_COLUMNS)
 
 
 def upserted_customer_dimension(
-    stored: DataFrame | None, raw_customer: DataFrame, dim_nations: DataFrame, mark: dt.datetime | None
+    stored: DataFrame | None, raw_customer: DataFrame, dim_nations: DataFrame, mark: int | None
 ) -> DataFrame:
     """The stored customer dimension with the latest version of every customer loaded after
     ``mark`` replacing its stored rows (or inserted)."""
-    current = versions.current_customers(raw_customer)
-    updates = dims.dim_customers(current.where(_after("loaded_at", mark)), dim_nations)
+    current = versions.current_customers(raw_customer.where(_after("c_loaded_at", mark)))
+    updates = dims.dim_customers(current, dim_nations)
     if stored is None:
         return updates
     kept = stored.select(*DIM_CUSTOMER_COLUMNS).join(updates.select("customer_key"), "customer_key", "left_anti")
@@ -201,5 +222,5 @@ def upsert_customer_dimension(
     stored = ns.table(table) if ns.has(table) else None
     new_mark = max((m for m in (_latest(raw_customer, "c_loaded_at"), mark) if m), default=None)
     merged = upserted_customer_dimension(stored, raw_customer, models.dim_nations, mark)
-    props = {MARK_PROPERTY: new_mark.isoformat()} if new_mark else None
+    props = {MARK_PROPERTY: str(new_mark)} if new_mark else None
     return ns.publish(table, merged, properties=props)

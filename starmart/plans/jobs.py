@@ -23,6 +23,16 @@ def _models(spark: SparkSession, source_dir: str) -> SalesModels:
     return SalesModels.from_path(spark, source_dir)
 
 
+#: The namespace in which single marts are stored; every run replaces the rows of the one before.
+MARTS_NAMESPACE = "starmart_marts"
+
+
+def _published(spark: SparkSession, source_dir: str, mart: str) -> DataFrame:
+    """Build one mart, store it as a full replacement and return the stored rows."""
+    models = SalesModels(RawSources(spark, source_dir), run_ts=build.build_start())
+    return build.Namespace(spark, MARTS_NAMESPACE).publish(mart, models[mart])
+
+
 # Scans and models ---------------------------------------------------------------------
 
 
@@ -87,43 +97,43 @@ def int_partsupp_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_nations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Nation dimension: each nation with its region's key and name."""
-    return _models(spark, source_dir).dim_nations
+    """Nation dimension: each nation with its region's key and name. Stored as a full replacement."""
+    return _published(spark, source_dir, "dim_nations")
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension: each customer row with nation and region names."""
-    return _models(spark, source_dir).dim_customers
+    """Customer dimension: each customer row with nation and region names. Stored as a full replacement."""
+    return _published(spark, source_dir, "dim_customers")
 
 
 def dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Supplier dimension: each supplier row with nation and region names."""
-    return _models(spark, source_dir).dim_suppliers
+    """Supplier dimension: each supplier row with nation and region names. Stored as a full replacement."""
+    return _published(spark, source_dir, "dim_suppliers")
 
 
 def dim_parts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Part dimension: the part catalog without its comment."""
-    return _models(spark, source_dir).dim_parts
+    """Part dimension: the part catalog without its comment. Stored as a full replacement."""
+    return _published(spark, source_dir, "dim_parts")
 
 
 def fct_order_line_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Line fact: every line with its order header, revenue and build stamps."""
-    return _models(spark, source_dir).fct_order_line_items
+    """Line fact: every line with its order header, revenue and build stamps. Stored as a full replacement."""
+    return _published(spark, source_dir, "fct_order_line_items")
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order fact: every header with line count, quantity and revenue of its lines."""
-    return _models(spark, source_dir).fct_orders
+    """Order fact: every header with line count, quantity and revenue of its lines. Stored as a full replacement."""
+    return _published(spark, source_dir, "fct_orders")
 
 
 def mart_sales_by_nation_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flagship report: sales per customer nation, region and calendar quarter."""
-    return _models(spark, source_dir).mart_sales_by_nation_quarter
+    """Flagship report: sales per customer nation, region and calendar quarter. Stored as a full replacement."""
+    return _published(spark, source_dir, "mart_sales_by_nation_quarter")
 
 
 def mart_part_supply_by_nation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Supply per part and supplier nation: suppliers, units, offer costs."""
-    return _models(spark, source_dir).mart_part_supply_by_nation
+    """Supply per part and supplier nation: suppliers, units, offer costs. Stored as a full replacement."""
+    return _published(spark, source_dir, "mart_part_supply_by_nation")
 
 
 # Reports ------------------------------------------------------------------------------
@@ -291,9 +301,9 @@ def grain_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NULL counts of every column of every raw table."""
+    """NULL counts of every stored column of every raw table, declared or not."""
     sources = RawSources(spark, source_dir)
-    return checks.null_profile({name: sources.table(name) for name in SOURCE_NAMES})
+    return checks.null_profile({name: spark.read.parquet(sources.path(name)) for name in SOURCE_NAMES})
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,7 +415,12 @@ def upsert_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _stream_of(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The raw table ``name`` of ``source_dir`` read as a stream of arriving files."""
+    """The raw table ``name`` of ``source_dir``, one file or a folder of files, read as a stream of arriving files."""
+    sources = RawSources(spark, source_dir)
+    sources.table(name)  # raises if a required column is missing
+    path = spark._jvm.org.apache.hadoop.fs.Path(sources.path(name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return streams.source_stream(spark, sources.path(name), name)
     return streams.source_stream(spark, source_dir, name, file_pattern=f"{name}.parquet")
 
 

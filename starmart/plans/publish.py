@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SLOTS = ("a", "b")
-_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_IDENT = re.compile(r"^[A-Za-z0-9_]+$")
 
 
 def _quote(identifier: str) -> str:
@@ -82,7 +82,7 @@ class Namespace:
         partition_by: tuple[str, ...] = (),
         bucket_by: tuple[int, str] | None = None,
     ) -> str:
-        if bucket_by:
+        if bucket_by:  # only for keys without skew: a bucket is one task's work
             # One task per bucket, so each bucket is one file: without this every task
             # would write a file for every bucket its rows fall into.
             df = df.repartition(bucket_by[0], bucket_by[1])

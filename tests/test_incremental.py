@@ -106,3 +106,14 @@ def test_incremental_line_fact_appends_each_line_once(spark, odd, split):
     assert third.count() == 0
     stored = incremental.Namespace(spark, ns).table("fct_order_line_items_appended")
     assert stored.count() == first.count() + second.count()
+
+
+def test_merge_repeated_before_its_mark_adds_no_unkeyed_headers(spark, odd, split):
+    early, _ = split
+    ns = _ns("again")
+    incremental.merge_order_facts(spark, early, ns)
+    table = f"{ns}.fct_orders_incremental"
+    mark = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}[incremental.MARK_PROPERTY]
+    once = sorted(map(str, incremental.merge_order_facts(spark, odd, ns).collect()))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{incremental.MARK_PROPERTY}' = '{mark}')")
+    assert sorted(map(str, incremental.merge_order_facts(spark, odd, ns).collect())) == once

@@ -99,19 +99,9 @@ def test_order_fact_aggregates_lines_before_joining(spark, sf001):
     assert nearest_aggregate > nearest_exchange, "line rows are shuffled before they are aggregated"
 
 
-def test_stored_marts_are_read_without_reshuffling(spark, odd):
+def test_no_stored_mart_is_dealt_by_a_skewed_key(spark, odd):
     ns_name = f"plans_{uuid.uuid4().hex[:8]}"
     build.build_marts(spark, odd, ns_name)
     ns = Namespace(spark, ns_name)
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        models = SalesModels.from_path(spark, odd, overrides={"fct_order_line_items": ns.table("fct_order_line_items")})
-        rollup = plan_text(models.fct_orders, "simple")
-        assert rollup.count("Exchange hashpartitioning(order_key") == 1, rollup
-        stored = {m: ns.table(m) for m in ("fct_orders", "dim_customers")}
-        report = plan_text(SalesModels.from_path(spark, odd, overrides=stored).mart_sales_by_nation_quarter, "simple")
-        assert "SortMergeJoin [customer_key" in report
-        assert "Exchange hashpartitioning(customer_key" not in report, report
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    for mart in ("fct_order_line_items", "fct_orders", "dim_customers"):
+        assert "Bucketed: true" not in plan_text(ns.table(mart), "formatted")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.plans import jobs as plan_jobs
 from starmart.operators import orders, staging
 from starmart.plans.models import SalesModels
 from starmart.plans.publish import Namespace
@@ -130,3 +131,11 @@ def test_line_fact_joins_headers_that_land_while_streaming(spark, odd):
     second_lines = RawSources(spark, lines_dir, layout="raw_lineitem-part2.parquet").table("raw_lineitem")
     _same(second_batch, streams.line_fact_rows(second_lines, headers()))
     assert streams.stored_line_fact(ns, "line_fact").count() >= lines.num_rows
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd, tmp_path):
+    for name in ("raw_orders", "raw_lineitem", "raw_customer", "raw_nation", "raw_region"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    assert plan_jobs.stream_line_fact(spark, folder).count() == plan_jobs.fct_order_line_items(spark, odd).count()
+    assert plan_jobs.stream_order_totals(spark, folder).count() == plan_jobs.stream_order_totals(spark, odd).count() > 0
