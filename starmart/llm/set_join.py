@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from math import factorial
 
 import numpy as np
 import pyarrow as pa
@@ -38,25 +37,37 @@ def _band(size: int) -> tuple[int, int]:
 def _allocation(low: int, high: int, percent: int) -> tuple[int, int, int]:
     """For a band: numbers of segments, of those indexed with their one-deletion neighbourhoods, and of spare ones.
 
-    Sets of the band that reach the threshold differ in at most ``most`` shingles. With
-    ``segments + deletions = most + 1 + spare``, either a neighbourhood segment differs in one
-    shingle at most, or more than ``spare`` of the others are equal.
+    Sets of the band that reach the threshold differ in at most ``most`` shingles. A plain
+    segment is lost to one difference, a neighbourhood segment to two. With ``segments +
+    deletions = most + 1 + spare``, segments that count for more than ``spare`` still agree.
     """
     most = (100 - percent) * 2 * (high - 1) // (100 + percent)
     best = (np.inf,)
-    for spare in range(min(most + 1, 40)):
+    for spare in sorted({0, *np.geomspace(1, most, 60).astype(int).tolist()} if most else {0}):
         segments = np.arange((most + 2 + spare) // 2, most + 2 + spare)
         deletions = most + 1 + spare - segments
         mean = (low + high) / 2 / segments
-        thin = (segments - deletions) * (1 + mean) * np.exp(-mean)
-        too_many = np.minimum(1, thin ** (spare + 1) / factorial(spare + 1))
-        accidents = segments * np.exp(-0.6 * mean) + 100 * too_many
-        cost = segments + deletions * (1 + mean) + _ACCIDENT_COST * accidents
+        thin = np.exp(-mean) * ((segments - deletions) * (1 + mean) + deletions * (1 + mean + mean**2 / 2))
+        room = np.where(deletions > 0, spare // 2, spare) + 1.0
+        too_many = np.where(room > thin, np.exp(np.minimum(0, room - thin + room * np.log(thin / room))), 1)
+        cost = segments + deletions * mean + _ACCIDENT_COST * (segments * np.exp(-0.6 * mean) + 1000 * too_many)
         k = int(cost.argmin())
         best = min(best, (float(cost[k]), int(segments[k]), int(deletions[k]), spare))
     return best[1:]
 
 
+def _least_content(sizes: np.ndarray, deletions: int, spare: int) -> int:
+    """How many shingles an index entry must hold: as many, up to four, as the spare segments make up for.
+
+    Entries of few shingles are shared by unlike sets. Of two similar sets, the one that asks
+    for more still has an entry of that content in common with the other, which has it too.
+    """
+    for least in (4, 3, 2, 1):
+        if 2 * np.count_nonzero(sizes[:deletions] <= least) + np.count_nonzero(sizes[deletions:] < least) <= spare:
+            return least
+    return 0
+
+
 def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The index entries of a set: two sets at or above the threshold have at least one in common."""
     size = len(shingles)
@@ -73,12 +84,10 @@ def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
         halves = [np.bincount(where, (values >> np.uint64(s)) & np.uint64(0xFFFFFFFF), segments).astype(np.uint64) for s in (0, 32)]
         sums = halves[0] + (halves[1] << np.uint64(32))
         names = mixed(np.arange(segments, dtype=np.uint64) + np.uint64(low << 20))
-        thin = np.bincount(where, minlength=segments) < 2
-        thin[:deletions] = False
-        if thin.sum() > spare:
-            thin[:] = False
-        near = where < deletions
-        out += [(sums ^ names)[~thin], (sums[where[near]] - values[near]) ^ names[where[near]]]
+        sizes = np.bincount(where, minlength=segments)
+        least = _least_content(sizes, deletions, spare)
+        near = (where < deletions) & (sizes[where] > least)
+        out += [(sums ^ names)[sizes >= least], (sums[where[near]] - values[near]) ^ names[where[near]]]
     return np.unique(np.concatenate(out))
 
 

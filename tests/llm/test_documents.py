@@ -6,6 +6,7 @@ import itertools
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,8 +58,6 @@ def test_similar_documents_equal_all_pairs(docs, texts, size, percent):
 
 
 def test_index_entries_meet_for_every_similar_pair():
-    import numpy as np
-
     rng = np.random.default_rng(3)
     for size in (*range(1, 60), 150, 700, 3000):
         one = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
@@ -67,6 +66,13 @@ def test_index_entries_meet_for_every_similar_pair():
         assert np.intersect1d(set_join.index_entries(one, 90), set_join.index_entries(other, 90)).size
 
 
+def test_unlike_sets_seldom_share_index_entries():
+    rng = np.random.default_rng(0)
+    sizes = rng.integers(40, 400, 1000)
+    entries = np.concatenate([set_join.index_entries(rng.integers(0, 1 << 63, size).astype(np.uint64), 80) for size in sizes])
+    assert len(entries) - len(np.unique(entries)) < 10
+
+
 def test_components_of_chains_and_stars(spark, monkeypatch):
     edges = [(k, k + 1) for k in range(1, 60)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7)]
     frame = spark.createDataFrame(edges, "a long, b long")
