@@ -7,6 +7,7 @@ that passes may still be absent, one that is stopped is certainly absent.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 
 #: 2**24 bits are two megabytes.
 BITS = 1 << 24
+#: Repeated values are searched in this many parts, each by the bits above those of the filter.
+PARTS = 1 << 10
+#: So many values are held at once.
+_HELD = 1 << 20
 
 
 def bitmap_of(frame: DataFrame, column: str) -> np.ndarray:
@@ -27,6 +32,53 @@ def bitmap_of(frame: DataFrame, column: str) -> np.ndarray:
     return out.view(np.uint64)
 
 
+def _dealt(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Pack values into one row per part, which costs Spark far less than a row per value."""
+
+    def packed(values: list[np.ndarray]) -> pa.RecordBatch:
+        low = np.sort(np.concatenate(values).view(np.uint64) & np.uint64(BITS * PARTS - 1))
+        edges = np.searchsorted(low, np.arange(PARTS + 1, dtype=np.uint64) * np.uint64(BITS)).astype(np.int32)
+        low = (low & np.uint64(BITS - 1)).astype(np.uint32)
+        packs = pa.Array.from_buffers(pa.binary(), PARTS, [None, pa.py_buffer(edges * np.int32(4)), pa.py_buffer(low)])
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), packs], ["part", "pack"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch[column].to_numpy(zero_copy_only=False).astype(np.int64))
+        size += batch.num_rows
+        if size >= _HELD:
+            yield packed(held)
+            held, size = [], 0
+    if size:
+        yield packed(held)
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The values that occur more than once in a part; rows come ordered by part."""
+    none = np.zeros(0, dtype=np.uint32)
+    last, seen, held, size = None, none, [], 0
+    for batch in batches:
+        for part, pack in zip(batch["part"].to_pylist(), batch["pack"].to_pylist()):
+            if held and (part != last or size >= _HELD):
+                seen, times = np.unique(np.concatenate([seen, *held]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(seen[times > 1].astype(np.int64))], ["value"])
+                held, size = [], 0
+            if part != last:
+                last, seen = part, none
+            held.append(np.frombuffer(pack, dtype=np.uint32))
+            size += len(held[-1])
+    if held:
+        seen, times = np.unique(np.concatenate([seen, *held]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(seen[times > 1].astype(np.int64))], ["value"])
+
+
+def bitmap_of_repeated(frame: DataFrame, column: str) -> np.ndarray:
+    """The bits of all values of a long column, which holds no null, that occur in several rows."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packs = frame.select(column).mapInArrow(partial(_dealt, column=column), "part int, pack binary")
+    return bitmap_of(packs.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(_repeated, "value long"), "value")
+
+
 def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of these uint64 hashes may be in the bitmap."""
     words = bitmap[(hashes & np.uint64(BITS - 1)) >> np.uint64(6)]

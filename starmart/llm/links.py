@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.bitmap import bitmap_of, only_held
+from starmart.llm.bitmap import bitmap_of, bitmap_of_repeated, only_held
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -92,11 +92,10 @@ def components(edges: DataFrame) -> DataFrame:
 def families(keys: DataFrame) -> DataFrame:
     """Return ``(id, component)`` for the ids of ``keys (key, id)`` that share keys, directly or through others.
 
-    An id has each of its keys once. Most keys belong to one id only: they are sorted out by
-    counting their low halves, which is far less to shuffle than keys with ids.
+    An id has each of its keys once. Most keys belong to one id only: they are sorted out
+    before keys are shuffled with their ids.
     """
-    halves = keys.groupBy(F.col("key").bitwiseAND(0xFFFFFFFF).alias("half")).agg(F.count(F.lit(1)).alias("ids"))
-    shared = only_held(keys, "key", bitmap_of(halves.where("ids > 1"), "half"))
+    shared = only_held(keys, "key", bitmap_of_repeated(keys, "key"))
     hubs = shared.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub")
     return components(shared.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b")))
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, language_id, license_scan, line_dedup, links, packing, quality, set_join, spot_signatures, token_lengths, url_filter
+from starmart.llm import bitmap, decontaminate, language_id, license_scan, line_dedup, links, packing, quality, set_join, spot_signatures, token_lengths, url_filter
 
 WORDS = "river stone paper light garden window silver morning station bridge copper letter winter summer engine".split()
 SCHEMA = "doc_id long, text string, id string, n_words int, component_id string"
@@ -73,6 +73,15 @@ def test_unlike_sets_seldom_share_index_entries():
     assert len(entries) - len(np.unique(entries)) < 10
 
 
+def test_repeated_values_pass_the_filter(spark, monkeypatch):
+    monkeypatch.setattr(bitmap, "_HELD", 100)
+    values = np.random.default_rng(5).integers(-(1 << 63), 1 << 63, 3000)
+    rows = [int(value) for value in [*values, *values[:200], *values[:50]]]
+    bits = bitmap.bitmap_of_repeated(spark.createDataFrame([(value,) for value in rows], "key long").repartition(3), "key")
+    held = bitmap.may_hold(bits, values.view(np.uint64))
+    assert held[:200].all() and held[200:].sum() < 10
+
+
 def test_components_of_chains_and_stars(spark, monkeypatch):
     edges = [(k, k + 1) for k in range(1, 60)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7)]
     frame = spark.createDataFrame(edges, "a long, b long")
