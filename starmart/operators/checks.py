@@ -231,30 +231,41 @@ def check_report_rollup(stored_orders: DataFrame, stored_report: DataFrame) -> D
     )
 
 
-def _test_counts(df: DataFrame, model: str, column: str, tests: Sequence[str]) -> DataFrame:
-    """One pass over a model column: rows with NULL, and non-NULL values held twice or more."""
-    if "unique" in tests:
+def _failures(counts: DataFrame, model: str, tests: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per test of a model from one row of counts, whose columns are numbered like ``tests``."""
+    rows = [
+        F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("failures"))
+        for i, (test, column) in enumerate(tests)
+    ]
+    return counts.select(F.lit(model).alias("model"), F.inline(F.array(*rows)))
+
+
+def _model_tests(df: DataFrame, model: str, columns: Mapping[str, Sequence[str]]) -> list[DataFrame]:
+    """The tests of one model: a pass for each unique column, one for the NULLs of all others."""
+    frames = []
+    others = [column for column, kinds in columns.items() if "unique" not in kinds]
+    if others:
+        nulls = df.agg(*[_count_where(F.col(column).isNull()).alias(f"n{i}") for i, column in enumerate(others)])
+        frames.append(_failures(nulls, model, [("not_null", column) for column in others]))
+    for column in columns.keys() - set(others):
         per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        counts = per_value.agg(
-            F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
-            _count_where(F.col(column).isNotNull() & (F.col("n") > 1)).alias("unique"),
-        )
-    else:
-        counts = df.agg(_count_where(F.col(column).isNull()).alias("not_null"))
-    return _union(
-        counts.select(
-            F.lit(model).alias("model"),
-            F.lit(test).alias("test"),
-            F.lit(column).alias("column_name"),
-            F.col(test).cast("bigint").alias("failures"),
+        counts = {
+            "not_null": F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)),
+            "unique": _count_where(F.col(column).isNotNull() & (F.col("n") > 1)),
+        }
+        kinds = columns[column]
+        frames.append(
+            _failures(per_value.agg(*[counts[k].alias(f"n{i}") for i, k in enumerate(kinds)]), model, [(k, column) for k in kinds])
         )
-        for test in tests
-    )
+    return frames
 
 
 def run_data_tests(models: Models, tests: Sequence[tuple[str, str, tuple[str, ...]]] = DATA_TESTS) -> DataFrame:
     """The declared not_null and unique tests: model, test, column_name, failures (0 = pass)."""
-    return _union(_test_counts(_get(models, model), model, column, kinds) for model, column, kinds in tests)
+    columns: dict[str, dict[str, tuple[str, ...]]] = {}
+    for model, column, kinds in tests:
+        columns.setdefault(model, {})[column] = kinds
+    return _union(frame for model, own in columns.items() for frame in _model_tests(_get(models, model), model, own))
 
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -50,10 +50,9 @@ def restated_orders(raw_orders: DataFrame) -> DataFrame:
 
 def late_loaded_lines_by_quarter(raw_lineitem: DataFrame, late_days: int = 30) -> DataFrame:
     """Per ship quarter (NULL a group): lines, lines loaded more than ``late_days`` days
-    after shipping, and the net revenue of all and of late lines."""
-    late = F.col("l_shipdate").isNotNull() & (
-        F.col("l_loaded_at") > F.timestamp_add("DAY", F.lit(late_days), F.col("l_shipdate").cast("timestamp"))
-    )
+    after shipping, and the net revenue of all and of late lines. Days begin at midnight UTC."""
+    last_day = F.unix_date("l_shipdate").cast("bigint") + late_days
+    late = F.coalesce(F.unix_micros("l_loaded_at") > last_day * 86_400_000_000, F.lit(False))
     lines = raw_lineitem.select(
         quarter_start("l_shipdate").alias("ship_quarter"),
         late.alias("late"),

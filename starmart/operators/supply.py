@@ -93,17 +93,15 @@ def part_supply_by_region(enriched: DataFrame) -> DataFrame:
     return _supply_measures(enriched, keys).select(*keys, *SUPPLY_MEASURE_COLUMNS)
 
 
-def cheapest_offer_per_part(enriched: DataFrame) -> DataFrame:
-    """For each part, every offer row at its lowest non-NULL unit cost (ties and repeats kept).
+def cheapest_offers(stg_partsupps: DataFrame) -> DataFrame:
+    """For each part, every staged offer at its lowest non-NULL unit cost (ties and repeats kept).
 
     The minimum is a partial aggregation per part; the rows are found again with an
     equi-join on (part, cost), so even a part with very many offers is spread by cost.
     """
-    priced = enriched.where(F.col("part_key").isNotNull() & F.col("supply_cost").isNotNull())
+    priced = stg_partsupps.where(F.col("part_key").isNotNull() & F.col("supply_cost").isNotNull())
     lowest = priced.groupBy("part_key").agg(F.min("supply_cost").alias("supply_cost"))
-    return priced.join(lowest, on=["part_key", "supply_cost"], how="inner").select(
-        "part_key", "supplier_key", "supply_cost", "supplier_name", "nation_name", "region_name"
-    )
+    return priced.join(lowest, on=["part_key", "supply_cost"], how="inner").select(*stg_partsupps.columns)
 
 
 def supplier_stock_value(stg_partsupps: DataFrame) -> DataFrame:

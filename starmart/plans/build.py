@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import checks
 from starmart.plans import views
-from starmart.plans.models import MART_MODELS, MODEL_INPUTS, SalesModels
+from starmart.plans.models import ALL_MODELS, MART_MODELS, MODEL_INPUTS, SalesModels
 from starmart.plans.publish import Namespace, row_counts
 from starmart.sources.raw import RawSources
 
@@ -89,6 +89,23 @@ def _upstream_closure(model: str) -> set[str]:
     return seen
 
 
+def _stage_marts(models: SalesModels, ns: Namespace, marts: Sequence[str]) -> dict[str, str]:
+    """Write ``marts`` to their unpublished slots, each read by the next ones; return the slots."""
+    staged: dict[str, str] = {}
+    for mart in marts:
+        staged[mart] = ns.stage(mart, models[mart])
+        models.provide(mart, ns.table(staged[mart]))
+    return staged
+
+
+def _publish_passing(ns: Namespace, staged: dict[str, str], failed: set[str]) -> list[str]:
+    """Publish the staged marts that neither failed nor read a failed model; return their names."""
+    passing = [mart for mart in staged if mart not in failed and not _upstream_closure(mart) & failed]
+    for mart in passing:
+        ns.point(mart, staged[mart])
+    return passing
+
+
 def build_checked(spark: SparkSession, source_dir: str, namespace: str) -> DataFrame:
     """Build all marts, run the declared data tests on the new data, publish passing marts.
 
@@ -98,20 +115,12 @@ def build_checked(spark: SparkSession, source_dir: str, namespace: str) -> DataF
     """
     ns = Namespace(spark, namespace).ensure()
     models = SalesModels(RawSources(spark, source_dir), run_ts=build_start(), fold_line_fact=False)
-    staged: dict[str, str] = {}
-    for mart in MART_MODELS:
-        slot = ns.stage(mart, models[mart])
-        staged[mart] = slot
-        models.provide(mart, spark.table(ns.qualified(slot)))
+    staged = _stage_marts(models, ns, MART_MODELS)
     tests = checks.run_data_tests(models.__getitem__)
     # One row per declared test (31): computed once, then used both to gate publishing
     # and as the result, so the result describes exactly the data that was gated.
     outcome = tests.collect()
-    failed = {r["model"] for r in outcome if r["failures"] > 0}
-    for mart in MART_MODELS:
-        if mart in failed or _upstream_closure(mart) & failed:
-            continue
-        ns.point(mart, staged[mart])
+    _publish_passing(ns, staged, {r["model"] for r in outcome if r["failures"] > 0})
     return spark.createDataFrame(outcome, tests.schema)
 
 
@@ -127,6 +136,15 @@ class MissingMartError(LookupError):
     """A mart a deferred rebuild must read is absent from the base namespace."""
 
 
+def _base_marts(base: Namespace, rebuilt: Sequence[str]) -> dict[str, DataFrame]:
+    """The marts of ``base`` that ``rebuilt`` ones read and that aren't rebuilt themselves."""
+    needed = {m for mart in rebuilt for m in _upstream_closure(mart) if m in MART_MODELS and m not in rebuilt}
+    missing = sorted(m for m in needed if not base.has(m))
+    if missing:
+        raise MissingMartError(f"base namespace {base.name!r} lacks {', '.join(missing)}")
+    return {m: base.table(m) for m in needed}
+
+
 def deferred_rebuild(
     spark: SparkSession,
     source_dir: str,
@@ -140,14 +158,7 @@ def deferred_rebuild(
     missing. Returns the rebuilt marts as stored in the target.
     """
     order = _mart_order(rebuild)
-    needed: set[str] = set()
-    for mart in order:
-        needed |= {m for m in _upstream_closure(mart) if m in MART_MODELS and m not in order}
-    base_ns = Namespace(spark, base)
-    missing = sorted(m for m in needed if not base_ns.has(m))
-    if missing:
-        raise MissingMartError(f"base namespace {base!r} lacks {', '.join(missing)}")
-    overrides = {m: base_ns.table(m) for m in needed}
+    overrides = _base_marts(Namespace(spark, base), order)
     models = SalesModels(RawSources(spark, source_dir), run_ts=build_start(), overrides=overrides)
     target_ns = Namespace(spark, target).ensure()
     out: dict[str, DataFrame] = {}
@@ -158,6 +169,35 @@ def deferred_rebuild(
     return out
 
 
+def change_build(spark: SparkSession, source_dir: str, base: str, target: str, changed: Sequence[str]) -> DataFrame:
+    """Rebuild changed models and all that read them, test them, and publish what passes.
+
+    Other marts are read from the namespace ``base``, which stays as it is; if there is no such
+    namespace, everything is rebuilt. A rebuilt mart is published to ``target`` if its tests and
+    those of every rebuilt model that it reads pass; otherwise the target keeps its last version.
+
+    Returns one row per rebuilt mart: ``mart``, ``row_count``, ``failures`` of its own tests
+    and whether it was ``published``.
+    """
+    if base == target:
+        raise ValueError("the target must be another namespace than the base")
+    base_ns, selected = Namespace(spark, base), set(ALL_MODELS)
+    if base_ns.exists():
+        selected = {model for model in ALL_MODELS if ({model} | _upstream_closure(model)) & set(changed)}
+    marts = _mart_order(selected)
+    overrides = _base_marts(base_ns, marts)
+    models = SalesModels(RawSources(spark, source_dir), run_ts=build_start(), overrides=overrides, fold_line_fact=False)
+    ns = Namespace(spark, target).ensure()
+    staged = _stage_marts(models, ns, marts)
+    tests = [test for test in checks.DATA_TESTS if test[0] in selected]
+    failures = dict.fromkeys(selected, 0)
+    for row in checks.run_data_tests(models.__getitem__, tests).collect() if tests else []:
+        failures[row["model"]] += row["failures"]
+    published = _publish_passing(ns, staged, {model for model, count in failures.items() if count})
+    rows = [(mart, ns.table(staged[mart]).count(), failures[mart], mart in published) for mart in marts]
+    return spark.createDataFrame(rows, "mart string, row_count bigint, failures bigint, published boolean")
+
+
 def _difference_counts(a: DataFrame, b: DataFrame, mart: str) -> DataFrame:
     """Rows of ``a`` and of ``b`` left after pairing equal rows one to one (NULL = NULL)."""
     cols = [c for c in a.columns if c not in STAMP_COLUMNS]

@@ -1,25 +1,27 @@
 """Incremental maintenance of stored tables from rows loaded since the previous run.
 
-Each job keeps a high-water mark T of the load times it has processed:
-
-* the appended line fact derives T from its own rows (the latest ``loaded_at`` stored) and
-  writes each run into the partition named after the mark it started from, with
-  ``INSERT OVERWRITE ... PARTITION``; a rerun from the same mark replaces that partition,
-  so no line is appended twice;
-* the merged order fact is partitioned by order quarter and rewrites only the quarters
-  holding a changed order; its mark is a table property set after the write;
-* the upserted customer dimension records T as a property of the published view, set by
-  the same statement that publishes the new rows (written in full to the unpublished
-  slot, see ``starmart.plans.publish``).
+Each job keeps a high-water mark of the load times it has processed. Readers see a view; a
+run first writes its rows where the view doesn't look, then one statement replaces the view
+and the mark recorded on it. A run stopped before that leaves the old rows and the old mark,
+and the next run writes over what it left:
+
+* the appended line fact writes each run into the partition named after the mark that it
+  started from; the view shows the partitions of earlier marks than its own;
+* the merged order fact keeps two slots for every order quarter; a run writes the quarters
+  that hold a changed order into the slot not in use, other quarters stay as they are;
+* the upserted customer dimension is written in full to the slot not in use (see
+  ``starmart.plans.publish``).
 
 Merges recompute only the affected keys, from all stored raw rows of those keys, and keep
-every other stored row; a stopped run leaves a table that the next run, starting from the
-same mark, brings to the same result.
+every other stored row.
+
+A mark is a load time in microseconds since 1970 in UTC, so that no machine's time zone enters
+it. With ``until``, such a mark too, a run leaves out rows loaded later: that splits a large
+first load into several runs.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,11 @@ from starmart.plans.publish import Namespace
 from starmart.sources.raw import RawSources
 
 MARK_PROPERTY = "starmart.high_water_mark"
-INITIAL_PARTITION = "initial"
+STORE_PROPERTY = "starmart.store"
+QUARTERS_PROPERTY = "starmart.live_quarters"
 APPENDED_LINE_COLUMNS = (*LINE_FACT_COLUMNS, "loaded_at")
 
 
-# A mark is a load time in microseconds since 1970 in UTC, so that no machine's time zone enters it.
-
-
 def _parse_mark(text: str | None) -> int | None:
     return int(text) if text else None
 
@@ -50,11 +50,20 @@ def _after(column: str, mark: int | None) -> Column:
     return F.col(column) > F.timestamp_micros(F.lit(mark))
 
 
-def _latest(df: DataFrame, column: str) -> int | None:
-    """The latest load time in ``df`` (one scalar brought to the driver)."""
+def _until(raw: DataFrame, column: str, mark: int | None) -> DataFrame:
+    """Rows loaded up to ``mark``; those without a load time count as loaded first."""
+    return raw if mark is None else raw.where(F.col(column).isNull() | ~_after(column, mark))
+
+
+def latest_load(df: DataFrame, column: str) -> int | None:
+    """The latest load time in ``df`` as a mark (one scalar brought to the driver)."""
     return df.agg(F.unix_micros(F.max(column))).first()[0]
 
 
+def _properties(store: str, mark: int | None) -> dict[str, str]:
+    return {STORE_PROPERTY: store} | ({MARK_PROPERTY: str(mark)} if mark is not None else {})
+
+
 def lines_loaded_after(raw_lineitem: DataFrame, raw_orders: DataFrame, mark: int | None) -> DataFrame:
     """Lines loaded after ``mark`` with revenue and load time, paired with every header stored now."""
     fresh = staging.stage(raw_lineitem.where(_after("l_loaded_at", mark)), "stg_lineitems", {"l_loaded_at": "loaded_at"})
@@ -63,30 +72,30 @@ def lines_loaded_after(raw_lineitem: DataFrame, raw_orders: DataFrame, mark: int
 
 
 def incremental_line_fact(
-    spark: SparkSession, source_dir: str, namespace: str, table: str = "fct_order_line_items_appended"
+    spark: SparkSession,
+    source_dir: str,
+    namespace: str,
+    table: str = "fct_order_line_items_appended",
+    until: int | None = None,
 ) -> DataFrame:
     """Append the lines loaded after the stored mark, each with its headers and revenue.
 
-    Returns the rows this run appended. The next mark is the latest stored load time.
+    Returns the rows this run appended. The next mark is the latest load time among them.
     """
     ns = Namespace(spark, namespace).ensure()
     sources = RawSources(spark, source_dir)
-    mark = _latest(ns.table(table), "loaded_at") if ns.has(table) else None
-    batch = str(mark) if mark else INITIAL_PARTITION
-    appended = lines_loaded_after(sources.table("raw_lineitem"), sources.table("raw_orders"), mark)
-    if not ns.has(table):
-        appended.withColumn("since", F.lit(batch)).write.format("parquet").partitionBy("since").saveAsTable(
-            ns.qualified(table)
-        )
+    raw_lines = _until(sources.table("raw_lineitem"), "l_loaded_at", until)
+    mark, store = _parse_mark(ns.property(table, MARK_PROPERTY)), ns.property(table, STORE_PROPERTY)
+    new_mark = max((m for m in (latest_load(raw_lines, "l_loaded_at"), mark) if m is not None), default=None)
+    since = 0 if mark is None else mark
+    appended = lines_loaded_after(raw_lines, sources.table("raw_orders"), mark)
+    if store is None:
+        first = appended.withColumn("since", F.lit(since).cast("bigint"))
+        store = ns.write_table(first, f"{table}__store", partition_by=("since",))
     else:
-        view = f"__appended_{ns.name}_{table}"
-        appended.createOrReplaceTempView(view)
-        cols = ", ".join(f"`{c}`" for c in APPENDED_LINE_COLUMNS)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {ns.qualified(table)} PARTITION (since = '{batch}') SELECT {cols} FROM `{view}`"
-        )
-        spark.catalog.dropTempView(view)
-    return ns.table(table).where(F.col("since") == batch).select(*APPENDED_LINE_COLUMNS)
+        ns.overwrite_partitions(store, appended, f"since = {since}")
+    ns.point(table, store, _properties(store, new_mark), APPENDED_LINE_COLUMNS, f"since < {max(new_mark or 0, 1)}")
+    return ns.table(store).where(F.col("since") == since).select(*APPENDED_LINE_COLUMNS)
 
 
 def changed_order_keys(raw_orders: DataFrame, raw_lineitem: DataFrame, mark: int | None) -> DataFrame:
@@ -96,106 +105,81 @@ def changed_order_keys(raw_orders: DataFrame, raw_lineitem: DataFrame, mark: int
     return from_headers.unionByName(from_lines).where(F.col("order_key").isNotNull()).distinct()
 
 
-def unkeyed_quarters(raw_orders: DataFrame, mark: int | None) -> DataFrame:
-    """Quarters of the headers with a NULL order key that were loaded after ``mark``."""
-    fresh = raw_orders.where(F.col("o_orderkey").isNull() & _after("o_loaded_at", mark))
-    return fresh.select(quarter_start("o_orderdate").alias("unkeyed_quarter")).distinct()
-
-
-def _in_quarters(df: DataFrame, date: str, quarters: DataFrame, how: str) -> DataFrame:
-    return df.join(quarters, quarter_start(date).eqNullSafe(F.col("unkeyed_quarter")), how)
+def _quarter(date: str) -> Column:
+    """The quarter of a date as partition text."""
+    return F.coalesce(quarter_start(date).cast("string"), F.lit("none"))
 
 
-def _without_unkeyed(fact: DataFrame, quarters: DataFrame) -> DataFrame:
-    """The order fact without its NULL-key rows of these quarters."""
-    unkeyed = _in_quarters(fact.where(F.col("order_key").isNull()), "order_date", quarters, "left_anti")
-    return fact.where(F.col("order_key").isNotNull()).unionByName(unkeyed)
+def _values(df: DataFrame) -> list[str]:
+    """Distinct quarters, of which a calendar has few."""
+    return sorted(row[0] for row in df.distinct().collect())
 
 
-def merged_order_fact(
-    stored: DataFrame | None, raw_orders: DataFrame, raw_lineitem: DataFrame, mark: int | None
+def recomputed_orders(
+    raw_orders: DataFrame, raw_lineitem: DataFrame, changed: DataFrame, unkeyed_quarters: list[str]
 ) -> DataFrame:
-    """The stored order fact with every changed order recomputed from all its raw rows.
-
-    Headers with a NULL key can't be told apart: if any was loaded after the mark, all of its
-    quarter are read again and replace the stored ones. Other rows stay.
-    """
-    changed = changed_order_keys(raw_orders, raw_lineitem, mark)
+    """Order-fact rows of the ``changed`` keys and of all headers without a key in these quarters."""
     headers = raw_orders.join(changed.withColumnRenamed("order_key", "o_orderkey"), "o_orderkey", "left_semi")
-    quarters = unkeyed_quarters(raw_orders, mark)
-    unkeyed = _in_quarters(raw_orders.where(F.col("o_orderkey").isNull()), "o_orderdate", quarters, "left_semi")
+    unkeyed = raw_orders.where(F.col("o_orderkey").isNull() & _quarter("o_orderdate").isin(unkeyed_quarters))
     order_lines = raw_lineitem.join(changed.withColumnRenamed("order_key", "l_orderkey"), "l_orderkey", "left_semi")
-    recomputed = orders.fct_orders_from_lines(
+    return orders.fct_orders_from_lines(
         staging.stg_orders(headers.unionByName(unkeyed)),
         lines.int_lineitem_revenue(staging.stg_lineitems(order_lines)),
     )
-    if stored is None:
-        return recomputed
-    kept = stored.select(*ORDER_FACT_COLUMNS).join(changed, on="order_key", how="left_anti")
-    return _without_unkeyed(kept, quarters).unionByName(recomputed)
-
-
-ORDER_PARTITION = "order_quarter"
-
-
-def _partitioned(fact: DataFrame) -> DataFrame:
-    return fact.select(*ORDER_FACT_COLUMNS, quarter_start("order_date").alias(ORDER_PARTITION))
 
 
 def merge_order_facts(
-    spark: SparkSession, source_dir: str, namespace: str, table: str = "fct_orders_incremental"
+    spark: SparkSession,
+    source_dir: str,
+    namespace: str,
+    table: str = "fct_orders_incremental",
+    until: int | None = None,
 ) -> DataFrame:
     """Upsert the stored order fact with orders loaded since its mark; return the stored result.
 
-    The stored fact is partitioned by order quarter. A run recomputes the changed orders,
-    then rewrites only the quarters that hold a changed order, before or after the change,
-    with dynamic partition overwrite; every other quarter's files stay as they are. The
-    rows to write are checkpointed first (to ``spark.checkpoint.dir``), which cuts their
-    lineage from the table being overwritten. The new mark is recorded after the write: a
-    run stopped before that repeats the same keys and converges to the same table.
+    A run recomputes the changed orders and rewrites only the quarters that hold one, before
+    or after the change. Headers with a NULL key can't be told apart: if any was loaded after
+    the mark, all of its quarter are read again and replace the stored ones. Changed keys and
+    recomputed orders are checkpointed, since each is used several times.
     """
     ns = Namespace(spark, namespace).ensure()
     sources = RawSources(spark, source_dir)
-    raw_orders, raw_lines = sources.table("raw_orders"), sources.table("raw_lineitem")
-    mark = _parse_mark(ns.property(table, MARK_PROPERTY))
-    new_mark = max(
-        (m for m in (_latest(raw_orders, "o_loaded_at"), _latest(raw_lines, "l_loaded_at"), mark) if m),
-        default=None,
-    )
-    if not ns.has(table):
-        full = merged_order_fact(None, raw_orders, raw_lines, None)
-        (
-            _partitioned(full)
-            .write.format("parquet")
-            .partitionBy(ORDER_PARTITION)
-            .option("partitionOverwriteMode", "dynamic")
-            .saveAsTable(ns.qualified(table))
-        )
+    raw_orders = _until(sources.table("raw_orders"), "o_loaded_at", until)
+    raw_lines = _until(sources.table("raw_lineitem"), "l_loaded_at", until)
+    mark, store = _parse_mark(ns.property(table, MARK_PROPERTY)), ns.property(table, STORE_PROPERTY)
+    loads = latest_load(raw_orders, "o_loaded_at"), latest_load(raw_lines, "l_loaded_at"), mark
+    new_mark = max((m for m in loads if m is not None), default=None)
+    quarter, columns = _quarter("order_date").alias("quarter"), [*ORDER_FACT_COLUMNS, "quarter", "slot"]
+    if store is None:
+        revenue = lines.int_lineitem_revenue(staging.stg_lineitems(raw_lines))
+        fact = orders.fct_orders_from_lines(staging.stg_orders(raw_orders), revenue)
+        fact = fact.select(*ORDER_FACT_COLUMNS, quarter, F.lit("a").alias("slot"))
+        store = ns.write_table(fact, f"{table}__store", partition_by=("quarter", "slot"))
+        live = {name: "a" for name in _values(ns.table(store).select("quarter"))}
     else:
-        stored = ns.table(table)
-        changed = changed_order_keys(raw_orders, raw_lines, mark)
-        recomputed = _partitioned(merged_order_fact(None, raw_orders, raw_lines, mark))
-        touched = (
-            stored.join(changed, on="order_key", how="left_semi")
-            .select(ORDER_PARTITION)
-            .unionByName(recomputed.select(ORDER_PARTITION))
-            .distinct()
-        )
-        kept = (
-            stored.join(touched, stored[ORDER_PARTITION].eqNullSafe(touched[ORDER_PARTITION]), "left_semi")
-            .join(changed, on="order_key", how="left_anti")
-            .select(*ORDER_FACT_COLUMNS, ORDER_PARTITION)
-        )
-        kept = _without_unkeyed(kept, unkeyed_quarters(raw_orders, mark))
-        rows = kept.unionByName(recomputed).checkpoint(eager=True)
-        view = f"__merge_{ns.name}_{table}"
-        rows.createOrReplaceTempView(view)
-        cols = ", ".join(f"`{c}`" for c in (*ORDER_FACT_COLUMNS, ORDER_PARTITION))
-        spark.sql(f"INSERT OVERWRITE TABLE {ns.qualified(table)} PARTITION ({ORDER_PARTITION}) SELECT {cols} FROM `{view}`")
-        spark.catalog.dropTempView(view)
-    if new_mark is not None:
-        spark.sql(f"ALTER TABLE {ns.qualified(table)} SET TBLPROPERTIES ('{MARK_PROPERTY}' = '{new_mark}')")
-    return ns.table(table).select(*ORDER_FACT_COLUMNS)
+        live = dict(part.split("/") for part in (ns.property(table, QUARTERS_PROPERTY) or "").split(",") if part)
+        stored = ns.table(table).withColumn("quarter", _quarter("order_date"))
+        changed = changed_order_keys(raw_orders, raw_lines, mark).checkpoint()
+        fresh_unkeyed = raw_orders.where(F.col("o_orderkey").isNull() & _after("o_loaded_at", mark))
+        unkeyed_quarters = _values(fresh_unkeyed.select(_quarter("o_orderdate")))
+        recomputed = recomputed_orders(raw_orders, raw_lines, changed, unkeyed_quarters)
+        recomputed = recomputed.select(*ORDER_FACT_COLUMNS, quarter).checkpoint()
+        before = stored.join(changed, "order_key", "left_semi").select("quarter")
+        touched = _values(before.unionByName(recomputed.select("quarter")))
+        replaced = F.col("order_key").isNull() & F.col("quarter").isin(unkeyed_quarters)
+        kept = stored.where(F.col("quarter").isin(touched) & ~replaced).join(changed, "order_key", "left_anti")
+        rows = kept.select(*recomputed.columns).unionByName(recomputed)
+        in_a = [name for name, slot in live.items() if slot == "a"]
+        rows = rows.withColumn("slot", F.when(F.col("quarter").isin(in_a), "b").otherwise("a"))
+        ns.overwrite_partitions(store, rows.select(*columns), "quarter, slot")
+        filled = set(_values(kept.select("quarter").unionByName(recomputed.select("quarter"))))
+        slots = {name: "b" if live.get(name) == "a" else "a" for name in filled}
+        live = {name: slot for name, slot in live.items() if name not in touched} | slots
+    parts = [f"{name}/{slot}" for name, slot in sorted(live.items())]
+    shown = f"concat(quarter, '/', slot) IN ({', '.join(map(repr, parts))})" if parts else "false"
+    properties = _properties(store, new_mark) | {QUARTERS_PROPERTY: ",".join(parts)}
+    ns.point(table, store, properties, ORDER_FACT_COLUMNS, shown)
+    return ns.table(table)
 
 
 def upserted_customer_dimension(
@@ -212,15 +196,19 @@ def upserted_customer_dimension(
 
 
 def upsert_customer_dimension(
-    spark: SparkSession, source_dir: str, namespace: str, table: str = "dim_customers_current"
+    spark: SparkSession,
+    source_dir: str,
+    namespace: str,
+    table: str = "dim_customers_current",
+    until: int | None = None,
 ) -> DataFrame:
     """Upsert the stored customer dimension with versions loaded since its mark."""
     ns = Namespace(spark, namespace).ensure()
     models = SalesModels(RawSources(spark, source_dir))
-    raw_customer = models.sources.table("raw_customer")
+    raw_customer = _until(models.sources.table("raw_customer"), "c_loaded_at", until)
     mark = _parse_mark(ns.property(table, MARK_PROPERTY))
     stored = ns.table(table) if ns.has(table) else None
-    new_mark = max((m for m in (_latest(raw_customer, "c_loaded_at"), mark) if m), default=None)
+    new_mark = max((m for m in (latest_load(raw_customer, "c_loaded_at"), mark) if m is not None), default=None)
     merged = upserted_customer_dimension(stored, raw_customer, models.dim_nations, mark)
-    props = {MARK_PROPERTY: str(new_mark)} if new_mark else None
+    props = {MARK_PROPERTY: str(new_mark)} if new_mark is not None else None
     return ns.publish(table, merged, properties=props)

@@ -7,6 +7,7 @@ all of their rows; nothing is collected to the driver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -241,7 +242,10 @@ def part_supply_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cheapest_offer_per_part(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each part, the offers at its lowest unit cost."""
-    return supply.cheapest_offer_per_part(_models(spark, source_dir).int_partsupp_enriched)
+    m = _models(spark, source_dir)
+    cheapest = supply.cheapest_offers(m.stg_partsupps)
+    enriched = supply.int_partsupp_enriched(cheapest, m.stg_parts, m.stg_suppliers, m.stg_nations, m.stg_regions)
+    return enriched.select("part_key", "supplier_key", "supply_cost", "supplier_name", "nation_name", "region_name")
 
 
 def supplier_stock_value(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -312,8 +316,8 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_marts(spark: SparkSession, source_dir: str, purpose: str, marts: tuple[str, ...]) -> build.Namespace:
-    """Build just ``marts`` (in dependency order) into a new namespace and return it."""
-    ns = build.Namespace(spark, _fresh_namespace(purpose)).ensure()
+    """Build just ``marts`` (in dependency order) into the job's own namespace and return it."""
+    ns = build.Namespace(spark, _own_namespace(purpose)).ensure()
     models = SalesModels(RawSources(spark, source_dir), run_ts=build.build_start(), fold_line_fact=False)
     build.write_marts(models, ns, marts)
     return ns
@@ -335,8 +339,13 @@ def check_report_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 # Builds, sinks and namespaces ---------------------------------------------------------
 
 
+def _own_namespace(purpose: str) -> str:
+    """The namespace of a job that replaces what its last run stored."""
+    return f"starmart_{purpose}"
+
+
 def _fresh_namespace(purpose: str) -> str:
-    """A namespace name of its own for one run of a job."""
+    """A namespace name of its own for one run of a job that keeps marks or checkpoints."""
     return f"starmart_{purpose}_{uuid.uuid4().hex[:10]}"
 
 
@@ -347,13 +356,13 @@ def sink_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the order fact as a table (replacing any earlier one) and read it back."""
-    ns = build.Namespace(spark, _fresh_namespace("sink")).ensure()
+    ns = build.Namespace(spark, _own_namespace("sink")).ensure()
     return build.sink_table(ns, "fct_orders", _models(spark, source_dir).fct_orders)
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the eight marts into a new namespace and count their stored rows."""
-    return build.build_marts(spark, source_dir, _fresh_namespace("build"))
+    """Build the eight marts into a namespace of its own and count their stored rows."""
+    return build.build_marts(spark, source_dir, _own_namespace("build"))
 
 
 PUBLISHED_NAMESPACE = "sales_published"
@@ -367,12 +376,12 @@ def publish_namespace(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_checked(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, run the 31 data tests and publish passing marts; the test results."""
-    return build.build_checked(spark, source_dir, _fresh_namespace("checked"))
+    return build.build_checked(spark, source_dir, _own_namespace("checked"))
 
 
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build into a new namespace, then run the 31 data tests over it."""
-    ns = _fresh_namespace("tested")
+    """Build into a namespace of its own, then run the 31 data tests over it."""
+    ns = _own_namespace("tested")
     build.build_marts(spark, source_dir, ns)
     return build.run_data_tests(spark, source_dir, ns)
 
@@ -380,14 +389,22 @@ def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 def deferred_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a base namespace, then rebuild the order fact and sales report into a target
     that reads every other mart from the base."""
-    base, target = _fresh_namespace("base"), _fresh_namespace("change")
+    base, target = _own_namespace("base"), _own_namespace("change")
     build.build_marts(spark, source_dir, base)
     return build.deferred_rebuild(spark, source_dir, base, target)["mart_sales_by_nation_quarter"]
 
 
+def change_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a base namespace, then rebuild the nation dimension, the order fact and all that
+    read them into a target, where only marts that pass their tests are published."""
+    base = _own_namespace("change_base")
+    build.build_marts(spark, source_dir, base)
+    return build.change_build(spark, source_dir, base, _own_namespace("change_target"), ("dim_nations", "fct_orders"))
+
+
 def compare_namespaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two builds of the same sources compared mart by mart."""
-    a, b = _fresh_namespace("a"), _fresh_namespace("b")
+    a, b = _own_namespace("a"), _own_namespace("b")
     build.build_marts(spark, source_dir, a)
     build.build_marts(spark, source_dir, b)
     return build.compare_namespaces(spark, a, b)
@@ -396,19 +413,36 @@ def compare_namespaces(spark: SparkSession, source_dir: str) -> DataFrame:
 # Incremental maintenance --------------------------------------------------------------
 
 
+#: How much of the latest loads the incremental jobs leave for their second run, in microseconds.
+LAST_MONTH = 30 * 86_400_000_000
+
+
+def _in_two_runs(run: Callable[..., DataFrame], spark: SparkSession, source_dir: str, table: str, loaded_at: str) -> tuple[str, DataFrame]:
+    """Load all but the last month into a namespace of its own, then merge the rest; return the namespace and the second result.
+
+    Marks belong to one extract, so each call keeps its own.
+    """
+    namespace = _fresh_namespace("incremental")
+    last = incremental.latest_load(RawSources(spark, source_dir).table(table), loaded_at)
+    if last is not None:
+        run(spark, source_dir, namespace, until=last - LAST_MONTH)
+    return namespace, run(spark, source_dir, namespace)
+
+
 def incremental_line_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append lines loaded since the stored mark (first run: all lines)."""
-    return incremental.incremental_line_fact(spark, source_dir, _fresh_namespace("lines"))
+    """Load the order lines into the line fact in two runs, the second appending the last month; all stored rows."""
+    namespace, _ = _in_two_runs(incremental.incremental_line_fact, spark, source_dir, "raw_lineitem", "l_loaded_at")
+    return build.Namespace(spark, namespace).table("fct_order_line_items_appended")
 
 
 def merge_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge orders loaded since the stored mark into the order fact."""
-    return incremental.merge_order_facts(spark, source_dir, _fresh_namespace("orders"))
+    """Load the order fact, then merge the orders that the last month's loads changed; all stored rows."""
+    return _in_two_runs(incremental.merge_order_facts, spark, source_dir, "raw_orders", "o_loaded_at")[1]
 
 
 def upsert_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert customers loaded since the stored mark into the dimension."""
-    return incremental.upsert_customer_dimension(spark, source_dir, _fresh_namespace("customers"))
+    """Load the customer dimension, then upsert the last month's versions; all stored rows."""
+    return _in_two_runs(incremental.upsert_customer_dimension, spark, source_dir, "raw_customer", "c_loaded_at")[1]
 
 
 # Streaming ----------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,20 +75,25 @@ class Namespace:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
         return {r[0]: r[1] for r in rows}.get(key)
 
-    def _write_slot(
+    def write_table(
         self,
         df: DataFrame,
         slot: str,
         partition_by: tuple[str, ...] = (),
         bucket_by: tuple[int, str] | None = None,
     ) -> str:
+        """Write ``df`` in full to the table ``slot``; return the name of the table written.
+
+        That is another one if the folder of ``slot`` is taken by files the catalog doesn't know,
+        as a first write that was stopped leaves them.
+        """
         if bucket_by:  # only for keys without skew: a bucket is one task's work
             # One task per bucket, so each bucket is one file: without this every task
             # would write a file for every bucket its rows fall into.
             df = df.repartition(bucket_by[0], bucket_by[1])
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         if bucket_by:
             writer = writer.bucketBy(bucket_by[0], bucket_by[1])
         try:
@@ -116,16 +121,35 @@ class Namespace:
         self.ensure()
         live = self.live_slot(table)
         slot = next(f"{table}__{s}" for s in _SLOTS if f"{table}__{s}" != live)
-        return self._write_slot(df, slot, partition_by, bucket_by)
+        return self.write_table(df, slot, partition_by, bucket_by)
+
+    def overwrite_partitions(self, table: str, df: DataFrame, partitions: str) -> None:
+        """Replace single partitions of a table: the one ``name = value``, or those that ``df`` has rows for.
+
+        For the latter, ``partitions`` names the last columns of ``df``, which hold the values.
+        """
+        view = f"__rows_{self._run}"
+        df.createOrReplaceTempView(view)
+        hint = "" if "=" in partitions else f"/*+ REBALANCE({partitions}) */"
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION ({partitions}) SELECT {hint} * FROM {view}")
+        self.spark.catalog.dropTempView(view)
 
-    def point(self, table: str, slot: str, properties: Mapping[str, str] | None = None) -> None:
-        """Publish ``slot`` under the name ``table``, with optional view properties."""
+    def point(
+        self,
+        table: str,
+        slot: str,
+        properties: Mapping[str, str] | None = None,
+        columns: Sequence[str] = ("*",),
+        where: str = "true",
+    ) -> None:
+        """Publish ``slot``, or just some columns and rows of it, under the name ``table``, with optional view properties."""
         props = ""
         if properties:
             pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
             props = f" TBLPROPERTIES ({pairs})"
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(table)}{props} AS SELECT * FROM {self.qualified(slot)}"
+            f"CREATE OR REPLACE VIEW {self.qualified(table)}{props} AS "
+            f"SELECT {', '.join(columns)} FROM (SELECT * FROM {self.qualified(slot)} WHERE {where}) AS {_quote(slot)}"
         )
 
     def publish(

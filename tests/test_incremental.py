@@ -17,6 +17,7 @@ from starmart.plans import incremental
 from starmart.plans.models import SalesModels
 from starmart.sources.raw import RawSources
 from starmart.sources.schemas import SOURCE_NAMES
+from tests.fixtures import edge_tables, write_tables
 
 LOAD_COLUMNS = {"raw_customer": "c_loaded_at", "raw_orders": "o_loaded_at", "raw_lineitem": "l_loaded_at"}
 
@@ -56,23 +57,21 @@ def _partition_files(spark, qualified: str) -> dict[str, set[str]]:
     location = next(
         r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect() if r[0] == "Location"
     ).removeprefix("file:")
-    return {
-        part: set(os.listdir(os.path.join(location, part)))
-        for part in os.listdir(location)
-        if part.startswith("order_quarter=")
-    }
+    return {os.path.relpath(path, location): set(files) for path, _, files in os.walk(location) if "slot=" in path}
 
 
 def test_merge_order_facts_equals_full_build(spark, odd, split):
     early, _ = split
     ns = _ns("merge")
     incremental.merge_order_facts(spark, early, ns)
-    qualified = f"{ns}.fct_orders_incremental"
-    before = _partition_files(spark, qualified)
+    store = f"{ns}.fct_orders_incremental__store"
+    before = _partition_files(spark, store)
     merged = incremental.merge_order_facts(spark, odd, ns)
-    after = _partition_files(spark, qualified)
-    untouched = [p for p in before if before[p] == after.get(p)]
-    assert untouched and len(untouched) < len(after)
+    after = _partition_files(spark, store)
+    # Quarters are written beside their last version, and only those with a changed order.
+    assert all(after[part] == files for part, files in before.items())
+    written = {part.split("/")[0] for part in after.keys() - before.keys()}
+    assert written and len(written) < len({part.split("/")[0] for part in after})
     _same(merged, SalesModels.from_path(spark, odd).fct_orders)
     rerun = incremental.merge_order_facts(spark, odd, ns)
     _same(rerun, SalesModels.from_path(spark, odd).fct_orders)
@@ -108,12 +107,49 @@ def test_incremental_line_fact_appends_each_line_once(spark, odd, split):
     assert stored.count() == first.count() + second.count()
 
 
-def test_merge_repeated_before_its_mark_adds_no_unkeyed_headers(spark, odd, split):
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (incremental.merge_order_facts, "fct_orders_incremental"),
+        (incremental.incremental_line_fact, "fct_order_line_items_appended"),
+        (incremental.upsert_customer_dimension, "dim_customers_current"),
+    ],
+)
+def test_stopped_runs_show_nothing_and_can_be_repeated(spark, odd, split, monkeypatch, job, table):
     early, _ = split
-    ns = _ns("again")
-    incremental.merge_order_facts(spark, early, ns)
-    table = f"{ns}.fct_orders_incremental"
-    mark = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}[incremental.MARK_PROPERTY]
-    once = sorted(map(str, incremental.merge_order_facts(spark, odd, ns).collect()))
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{incremental.MARK_PROPERTY}' = '{mark}')")
-    assert sorted(map(str, incremental.merge_order_facts(spark, odd, ns).collect())) == once
+    whole, stopped = _ns("whole"), _ns("stopped")
+    point = incremental.Namespace.point
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped after the write, before publishing")
+
+    for folder in (early, odd):
+        job(spark, folder, whole)
+        before = spark.table(f"{stopped}.{table}").count() if folder == odd else None
+        monkeypatch.setattr(incremental.Namespace, "point", stop)
+        with pytest.raises(RuntimeError):
+            job(spark, folder, stopped)
+        if before is not None:
+            assert spark.table(f"{stopped}.{table}").count() == before
+        monkeypatch.setattr(incremental.Namespace, "point", point)
+        job(spark, folder, stopped)
+        _same(spark.table(f"{stopped}.{table}"), spark.table(f"{whole}.{table}"))
+
+
+def test_first_run_passes_a_folder_left_by_a_stopped_write(spark, odd):
+    name = _ns("left")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    os.makedirs(os.path.join(warehouse, f"{name}.db", "fct_orders_incremental__store", "_temporary"))
+    _same(incremental.merge_order_facts(spark, odd, name), SalesModels.from_path(spark, odd).fct_orders)
+
+
+def test_an_order_that_leaves_its_quarter_is_moved(spark):
+    tables = edge_tables()
+    folder, ns = write_tables(tables), _ns("moved")
+    incremental.merge_order_facts(spark, folder, ns)
+    # The only order of the last quarter is restated with a date in another one.
+    tables["raw_orders"] = [o for o in tables["raw_orders"] if o["o_orderkey"] != 106]
+    tables["raw_orders"].append({"o_orderkey": 106, "o_custkey": 5, "o_orderdate": "2024-01-05", "o_loaded_at": "2024-03-01T00:00:00"})
+    moved = incremental.merge_order_facts(spark, write_tables(tables), ns)
+    assert [str(r[0]) for r in moved.where("order_key = 106").select("order_date").collect()] == ["2024-01-05"]
+    assert moved.count() == 7

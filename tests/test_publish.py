@@ -116,6 +116,32 @@ def test_deferred_rebuild_requires_base_marts(spark, edge_dir):
         build.deferred_rebuild(spark, edge_dir, _ns("empty_base"), _ns("target"))
 
 
+def test_change_build_publishes_what_passes(spark, edge_dir):
+    base, target = _ns("base"), _ns("change")
+    build.build_marts(spark, edge_dir, base)
+
+    def run(folder, changed=("dim_nations", "fct_orders"), base=base):
+        return {r["mart"]: tuple(r)[1:] for r in build.change_build(spark, folder, base, target, changed).collect()}
+
+    assert run(edge_dir) == {
+        "dim_nations": (3, 0, True),
+        "dim_customers": (5, 0, True),
+        "dim_suppliers": (3, 0, True),
+        "fct_orders": (7, 0, True),
+        "mart_sales_by_nation_quarter": (4, 0, True),
+    }
+    tables = edge_tables()
+    tables["raw_orders"].append(dict(tables["raw_orders"][0]))  # a repeated header breaks uniqueness
+    dirty = write_tables(tables)
+    found = run(dirty)
+    assert found["fct_orders"] == (8, 1, False) and found["dim_customers"] == (5, 0, True)
+    assert not found["mart_sales_by_nation_quarter"][2]
+    assert Namespace(spark, target).table("fct_orders").count() == 7
+    assert Namespace(spark, base).table("fct_orders").count() == 7
+    assert run(dirty, changed=("mart_part_supply_by_nation",)).keys() == {"mart_part_supply_by_nation"}
+    assert set(run(edge_dir, base=_ns("absent"))) == set(MART_MODELS)
+
+
 def test_compare_namespaces(spark, edge_dir, bigger_dir):
     a, b = _ns("cmp_a"), _ns("cmp_b")
     build.build_marts(spark, edge_dir, a)
