@@ -131,13 +131,14 @@ def connected(linked: np.ndarray) -> np.ndarray:
     return labels
 
 
-def checked_links(family: DataFrame, records: DataFrame, check: Callable[[pa.Table], np.ndarray], block: int = 1000) -> DataFrame:
+def checked_links(family: DataFrame, records: DataFrame, check: Callable[[pa.Table], np.ndarray], block: int = 1000, apart: bool = True) -> DataFrame:
     """Return ``(id, component)`` of records that ``check`` links, directly or through others.
 
     ``check`` takes records of one family, ordered by id, and returns for each the number of
     the first record that it is linked with. A family of more than ``block`` records is dealt
     into blocks, and every two blocks are checked together in a task of their own: no task
-    holds a whole large family, and no pair is left out.
+    holds a whole large family, and no pair is left out. With ``apart`` false, a record may be
+    in several families.
     """
     sizes = family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
     own = F.expr("pmod(xxhash64(id, 7), blocks)")
@@ -156,6 +157,8 @@ def checked_links(family: DataFrame, records: DataFrame, check: Callable[[pa.Tab
     tasks = int(family.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = placed.join(only_held(records, "id", bitmap_of(family, "id")), "id").repartition(tasks, "component", "cell").sortWithinPartitions("component", "cell")
     found = stored(rows.mapInArrow(links, "a long, b long, parted boolean"))
+    if not apart:
+        return components(found)
     whole = found.where("not parted")
     whole = whole.select(F.col("a").alias("id"), F.col("b").alias("component")).union(whole.select("b", "b")).distinct()
     return whole.union(components(found.where("parted")))

@@ -7,10 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import bitmap, decontaminate, language_id, license_scan, line_dedup, links, packing, quality, set_join, spot_signatures, token_lengths, url_filter
+from starmart.llm.text import words_of
 
 WORDS = "river stone paper light garden window silver morning station bridge copper letter winter summer engine".split()
 SCHEMA = "doc_id long, text string, id string, n_words int, component_id string"
@@ -106,7 +108,23 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     cleaned = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame).collect()}
     assert (cleaned[1], cleaned[4], cleaned[5], cleaned[6]) == (rows[0][1], None, "", rows[5][1])
-    assert cleaned[3] in ("", near)  # found only if the line hashes are close
+    assert cleaned[3] == ""
+
+
+@pytest.mark.parametrize("percent", [60, 75, 80, 90])
+def test_near_lines_have_a_key_in_common(percent):
+    rng = random.Random(percent)
+    ranks = np.random.default_rng(percent).integers(0, 512, line_dedup._BUCKETS).astype(np.uint16)
+    for size in [*range(2, 60), 150, 400] * 4:
+        line = rng.choices(WORDS, k=size)
+        near = list(line)
+        for k in range(size * (100 - percent) // 100):
+            at = rng.randrange(len(near))
+            near[at : at + rng.randint(0, 1)] = [f"new{k}"] * rng.randint(0, 1)
+        if 100 * line_dedup.edit_distance(line, near) <= (100 - percent) * max(len(line), len(near)):
+            words = words_of(pa.array([" ".join(line), " ".join(near)]))
+            keys, counts = line_dedup.line_keys(words, np.arange(2), ranks, percent)
+            assert np.intersect1d(keys[: counts[0]], keys[counts[0] :]).size, (line, near)
 
 
 def test_edit_distance_equals_table():
