@@ -23,18 +23,18 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     """An encoder with the ids of a byte-level BPE vocabulary whose ids follow its merge order.
 
     Such files write each byte as a visible character: printable Latin-1 bytes as themselves,
-    the others, in order, as the characters from U+0100 on. Special tokens are left out:
-    their strings in a text are ordinary text.
+    the others, in order, as the characters from U+0100 on. Added tokens have no merges: their
+    strings in a text become their ids at once.
     """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in set(plain)]
     byte_of = {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(others)}
     model = json.loads(vocabulary)
-    special = {token["content"] for token in model.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in model.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(vocabulary: str, text: str | None) -> np.ndarray:
     """The token ids of a text; null has none."""
-    return np.array(encoder(vocabulary).encode_ordinary(text or ""), dtype=np.uint32)
+    return np.array(encoder(vocabulary).encode(text or "", allowed_special="all"), dtype=np.uint32)

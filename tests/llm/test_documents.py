@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import json
 import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from starmart.llm import bitmap, decontaminate, language_id, license_scan, line_dedup, links, packing, quality, set_join, spot_signatures, token_lengths, url_filter
@@ -163,8 +165,6 @@ def test_every_shared_window_is_found(spark, docs, texts):
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
     """A byte-level vocabulary without merges but "th", made up for the test."""
-    import json
-
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     tokens = [chr(b) for b in plain] + [chr(0x100 + k) for k in range(256 - len(plain))] + ["th"]
     return json.dumps({"added_tokens": [], "model": {"vocab": {t: k for k, t in enumerate(tokens)}}})
@@ -188,6 +188,15 @@ def test_packed_pieces_hold_every_token_once(docs, texts, vocabulary):
         assert end <= 64
 
 
+def test_added_tokens_in_a_text_keep_their_ids(vocabulary):
+    vocab = json.loads(vocabulary)["model"]["vocab"]
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.BPE(vocab, [("t", "h")]))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens(["<|endoftext|>"])
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>the", "<|endoftext| >"):  # made up for the test
+        assert packing.encode(tokenizer.to_str(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_totals_for_every_limit(docs, texts, vocabulary):
     lengths = [len(packing.encode(vocabulary, text)) for text in texts.values()]
     rows = token_lengths.context_limits(token_lengths.length_histogram(docs, vocabulary)).collect()
