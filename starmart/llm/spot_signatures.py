@@ -1,8 +1,10 @@
-"""Document fingerprints from the content words that follow common words.
+"""Document fingerprints from the word pairs that follow anchor words.
 
-Common words are frequent in prose and rare in navigation or tables. The two content words
-after each of them form a chain, and the set of a text's chains is its fingerprint. Texts are
-compared by Jaccard similarity where the sizes of their fingerprints leave a chance.
+Anchors are common words, which are frequent in prose and rare in navigation or tables, and
+half of all other words, chosen by their own hash, so that texts of any kind, language and
+length have them. The two words after each anchor form a chain, and the set of a text's chains
+is its fingerprint: an edit changes only the chains it touches. Texts are compared by Jaccard
+similarity where the sizes of their fingerprints leave a chance.
 Everything here is SQL expressions.
 """
 
@@ -24,27 +26,14 @@ LEAST = 0.05
 _GROUP = 1024
 
 
-#: In texts of fewer characters every word is an anchor.
-_SHORT = 600
-
-
-def _common_word() -> str:
-    """A pattern for any of ANCHORS, which tries first letters first."""
-    rests: dict[str, list[str]] = {}
-    for word in dict.fromkeys(ANCHORS):
-        rests.setdefault(word[0], []).append(word[1:])
-    return "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items())
-
-
 def with_signatures(frame: DataFrame, text: str, into: str) -> DataFrame:
-    """Add the sorted distinct hashes of a text's chains; a text without any has one, of all its words."""
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace("_words", f" (?:{_common_word()})(?= )", " #")
-    chains = F.when(F.char_length(text) < _SHORT, F.regexp_extract_all("_words", F.lit(r" ++(?=([^ ]++ ++[^ ]++))"), F.lit(1)))
-    chains = chains.otherwise(F.regexp_extract_all(marked, F.lit(r"#(?=[# ]*+([^# ]++[# ]++[^# ]++))"), F.lit(1)))
-    hashes = F.transform(chains, lambda chain: F.hash(F.regexp_replace(chain, "[# ]+", " ")))
+    """Add the sorted distinct hashes of a text's chains; a text of too few words for any has one, of all its words."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    after = lambda place, step: F.get("_words", place + step)
+    anchor = lambda word: (F.hash(word).bitwiseAND(1) == 0) | word.isin(ANCHORS)
+    chains = F.transform("_words", lambda word, place: F.when(anchor(word) & after(place, 2).isNotNull(), F.hash(after(place, 1), after(place, 2))))
     found = F.when(F.size(into) > 0, F.col(into)).otherwise(F.array(F.hash("_words")))
-    return frame.withColumn("_words", words).withColumn(into, F.array_sort(F.array_distinct(hashes))).withColumn(into, found).drop("_words")
+    return frame.withColumn("_words", words).withColumn(into, F.array_sort(F.array_distinct(F.array_compact(chains)))).withColumn(into, found).drop("_words")
 
 
 def size_band(found: Column) -> Column:

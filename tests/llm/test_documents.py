@@ -227,6 +227,17 @@ def test_fingerprints_follow_ids_downwards(docs, texts):
     assert found[5].n_chars == 0 and len(found) == len(texts)
 
 
+@pytest.mark.parametrize("words", [WORDS, "река камень бумага свет сад окно серебро утро станция мост".split()])
+def test_small_edits_change_few_chains_at_any_length(spark, words):
+    rng = random.Random(1)
+    rows = []
+    for length in (300, 620, 3000):  # characters
+        text = " ".join("".join(rng.sample("".join(words), 6)) for _ in range(length // 7 + 1))[:length]
+        rows.append((text, text[: length * 95 // 100]))
+    found = spot_signatures.with_signatures(spot_signatures.with_signatures(spark.createDataFrame(rows, "a string, b string"), "a", "x"), "b", "y")
+    assert all(r[0] > 0.8 for r in found.select(spot_signatures.likeness(F.col("x"), F.col("y"))).collect())
+
+
 def test_quality_and_language_learn_held_out_texts(spark):
     good, bad = (lambda k: _text(k, 60)), (lambda k: " | ".join(_text(k, 60).upper().split()) + " $$$")
     rows = [(k, good(k) if k % 2 else bad(k), k % 2, "en" if k % 2 else "xx") for k in range(400)]
