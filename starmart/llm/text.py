@@ -85,8 +85,20 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words:
-    """Split texts, A-Z lower-cased, into runs of ``word_bytes``. Null and empty texts have no words."""
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces between words begin and end: Thai to Tibetan, Myanmar, Khmer, kana and Han."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, second = data[at], data[at + 1]
+    some = (lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xF0) & (second >= 0xA0) & (second < 0xB8)
+    some |= (lead == 0xE0) & (second >= 0xB8) | (lead == 0xE1) & np.isin(second, (0x80, 0x81, 0x82, 0x9E, 0x9F))
+    return at[some], at[some] + 3 + (lead[some] == 0xF0)
+
+
+def words_of(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, unspaced: bool = False) -> Words:
+    """Split texts, A-Z lower-cased, into runs of ``word_bytes``. Null and empty texts have no words.
+
+    With ``unspaced``, each character of a script without spaces between words is a word.
+    """
     raw, offsets = buffer_of(texts)
     data, n = LOWER[raw], len(raw)
     inside = np.zeros(n + 1, dtype=bool)
@@ -97,6 +109,10 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words:
     edges = offsets[(offsets > 0) & (offsets < n)]  # a word ends where its text ends
     starts[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
+    if unspaced:
+        for edge in _unspaced(raw):
+            starts[edge] = inside[edge]
+            ends[edge - 1] = inside[edge - 1]
     begin, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_up_to(_BASE, n)[:n], out=sums[1:])

@@ -113,6 +113,13 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert cleaned[3] == ""
 
 
+def test_long_lines_of_any_script_and_word_count_are_compared(spark):
+    han, thai, few = "河流石头纸张光线花园窗户银色早晨车站大桥", "แม่น้ำหินกระดาษแสงสวนหน้าต่าง", "riverside stonework paperback"
+    rows = [(1, f"{han}\n{thai}\n{few}\nyes it is"), (2, f"{few}\n{thai}\nyes it is\n{han}"), (3, han.replace("花", "水"))]
+    cleaned = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned == {1: rows[0][1], 2: "yes it is", 3: ""}
+
+
 @pytest.mark.parametrize("percent", [60, 75, 80, 90])
 def test_near_lines_have_a_key_in_common(percent):
     rng = random.Random(percent)
