@@ -13,6 +13,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import bitmap, decontaminate, language_id, license_scan, line_dedup, links, packing, quality, set_join, spot_signatures, token_lengths, url_filter
 from starmart.llm.text import words_of
 
@@ -265,3 +266,9 @@ def test_empty_tables(spark, docs, vocabulary):
     assert packing.packed_documents(none, vocabulary).count() == spot_signatures.fingerprints(none).count() == 0
     assert decontaminate.contaminated_documents(none, no_items).count() == 0
     assert decontaminate.contaminated_documents(docs, no_items).where("contaminated").count() == 0
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, _text(8, 30)), (1, _text(8, 30)), (2, _text(9, 30)), (3, None), (3, None)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
