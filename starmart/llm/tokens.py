@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import tiktoken
+import tokenizers
 
 #: How such tokenizers cut a text into pieces before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The faster encoder can't split runs of white space of about a million characters.
+LONG_SPACE = re.compile(r"\s{500000}")
+
 
 def read_vocabulary(path: str) -> str:
     """The text of a tokenizer's JSON file, to send to tasks that may not see the file."""
@@ -35,6 +40,16 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_encoder(vocabulary: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_str(vocabulary)
+
+
 def encode(vocabulary: str, text: str | None) -> np.ndarray:
     """The token ids of a text; null has none."""
-    return np.array(encoder(vocabulary).encode(text or "", allowed_special="all"), dtype=np.uint32)
+    text = text or ""
+    if len(text) >= 500_000 and LONG_SPACE.search(text):
+        ids = _patient_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+    else:
+        ids = encoder(vocabulary).encode(text, allowed_special="all")
+    return np.array(ids, dtype=np.uint32)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 import random
 import zlib
 
@@ -205,6 +206,14 @@ def test_added_tokens_in_a_text_keep_their_ids(vocabulary):
         assert packing.encode(tokenizer.to_str(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_encoded():
+    file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    for space in ("\n", " ", " \t\n"):
+        text = "before" + space * (2_000_000 // len(space)) + "after"
+        expected = tokenizers.Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+        assert packing.encode(packing.read_vocabulary(file), text).tolist() == expected
+
+
 def test_token_totals_for_every_limit(docs, texts, vocabulary):
     lengths = [len(packing.encode(vocabulary, text)) for text in texts.values()]
     rows = token_lengths.context_limits(token_lengths.length_histogram(docs, vocabulary)).collect()
