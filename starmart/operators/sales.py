@@ -12,6 +12,9 @@ Design rules followed throughout:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +80,31 @@ def mart_sales_by_nation_quarter(fct_orders: DataFrame, dim_customers: DataFrame
     return _sorted(_sales_aggregates(paired, keys).select(*SALES_REPORT_COLUMNS), *keys)
 
 
+def sales_of_groups(fct_orders: DataFrame, dim_customers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of the sales report for just these ``groups`` of nation, region and quarter, unsorted."""
+    keys = ["nation_name", "region_name", "order_quarter"]
+    paired = orders_with_customers(fct_orders, dim_customers, "nation_name", "region_name").alias("p")
+    wanted = reduce(and_, [F.col(f"p.{key}").eqNullSafe(F.col(f"g.{key}")) for key in keys])
+    return _sales_aggregates(paired.join(groups.alias("g"), wanted, "left_semi"), keys).select(*SALES_REPORT_COLUMNS)
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Order count and net revenue of every group of two sales reports, side by side.
+
+    A group that one of them lacks has NULL there.
+    """
+    keys, measures = ["nation_name", "region_name", "order_quarter"], ["order_count", "net_revenue"]
+    sides = F.struct(*measures)
+    both = before.select(*keys, sides.alias("before"), F.lit(None).alias("after")).unionByName(
+        after.select(*keys, F.lit(None).alias("before"), sides.alias("after"))
+    )
+    grouped = both.groupBy(*keys).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return grouped.select(
+        *keys,
+        *[F.col(f"{side}.{measure}").alias(measure + suffix) for measure in measures for side, suffix in (("before", "_before"), ("after", ""))],
+    )
+
+
 def sales_by_region_quarter(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """The sales report per customer region and quarter (distinct counts, not sums of nations)."""
     keys = ["region_name", "order_quarter"]

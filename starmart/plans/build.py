@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import checks
 from starmart.plans import views
-from starmart.plans.models import ALL_MODELS, MART_MODELS, MODEL_INPUTS, SalesModels
+from starmart.plans.models import ALL_MODELS, MART_MODELS, MODEL_INPUTS, SalesModels, in_order
 from starmart.plans.publish import Namespace, row_counts
 from starmart.sources.raw import RawSources
 
@@ -165,7 +165,7 @@ def deferred_rebuild(
     for mart in order:
         stored = target_ns.publish(mart, models[mart])
         models.provide(mart, stored)
-        out[mart] = stored
+        out[mart] = in_order(mart, stored)
     return out
 
 

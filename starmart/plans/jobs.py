@@ -1,19 +1,22 @@
 """Runnable jobs: each takes a Spark session and the folder of the raw extract.
 
-Every job reads the raw sources under ``source_dir`` and returns a lazy DataFrame over
-all of their rows; nothing is collected to the driver.
+Every job reads all rows of the raw sources under ``source_dir``. Reports, checks and staging
+models are returned as lazy DataFrames. Dimensions, facts and marts are stored at once, each
+extract's in a namespace of its own, and returned as read from there.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import checks, loads, sales, staging, supply, versions
-from starmart.plans import build, incremental
-from starmart.plans.models import SalesModels
+from starmart.plans import build, incremental, refresh
+from starmart.plans.models import SalesModels, in_order
 from starmart.sources.raw import RawSources
 from starmart.sources.raw import source_scan as _source_scan
 from starmart.sources.schemas import SOURCE_NAMES
@@ -24,14 +27,16 @@ def _models(spark: SparkSession, source_dir: str) -> SalesModels:
     return SalesModels.from_path(spark, source_dir)
 
 
-#: The namespace in which single marts are stored; every run replaces the rows of the one before.
-MARTS_NAMESPACE = "starmart_marts"
+def _own_namespace(purpose: str, source_dir: str) -> str:
+    """The namespace of a job that replaces what its last run over the same extract stored."""
+    return f"starmart_{purpose}_{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:10]}"
 
 
 def _published(spark: SparkSession, source_dir: str, mart: str) -> DataFrame:
-    """Build one mart, store it as a full replacement and return the stored rows."""
+    """Build one mart, store it as a full replacement and return the stored rows in the mart's order."""
     models = SalesModels(RawSources(spark, source_dir), run_ts=build.build_start())
-    return build.Namespace(spark, MARTS_NAMESPACE).publish(mart, models[mart])
+    namespace = build.Namespace(spark, _own_namespace("marts", source_dir))
+    return in_order(mart, namespace.publish(mart, models[mart]))
 
 
 # Scans and models ---------------------------------------------------------------------
@@ -317,7 +322,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stored_marts(spark: SparkSession, source_dir: str, purpose: str, marts: tuple[str, ...]) -> build.Namespace:
     """Build just ``marts`` (in dependency order) into the job's own namespace and return it."""
-    ns = build.Namespace(spark, _own_namespace(purpose)).ensure()
+    ns = build.Namespace(spark, _own_namespace(purpose, source_dir)).ensure()
     models = SalesModels(RawSources(spark, source_dir), run_ts=build.build_start(), fold_line_fact=False)
     build.write_marts(models, ns, marts)
     return ns
@@ -339,11 +344,6 @@ def check_report_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 # Builds, sinks and namespaces ---------------------------------------------------------
 
 
-def _own_namespace(purpose: str) -> str:
-    """The namespace of a job that replaces what its last run stored."""
-    return f"starmart_{purpose}"
-
-
 def _fresh_namespace(purpose: str) -> str:
     """A namespace name of its own for one run of a job that keeps marks or checkpoints."""
     return f"starmart_{purpose}_{uuid.uuid4().hex[:10]}"
@@ -356,13 +356,13 @@ def sink_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the order fact as a table (replacing any earlier one) and read it back."""
-    ns = build.Namespace(spark, _own_namespace("sink")).ensure()
+    ns = build.Namespace(spark, _own_namespace("sink", source_dir)).ensure()
     return build.sink_table(ns, "fct_orders", _models(spark, source_dir).fct_orders)
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the eight marts into a namespace of its own and count their stored rows."""
-    return build.build_marts(spark, source_dir, _own_namespace("build"))
+    return build.build_marts(spark, source_dir, _own_namespace("build", source_dir))
 
 
 PUBLISHED_NAMESPACE = "sales_published"
@@ -376,12 +376,12 @@ def publish_namespace(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_checked(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, run the 31 data tests and publish passing marts; the test results."""
-    return build.build_checked(spark, source_dir, _own_namespace("checked"))
+    return build.build_checked(spark, source_dir, _own_namespace("checked", source_dir))
 
 
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build into a namespace of its own, then run the 31 data tests over it."""
-    ns = _own_namespace("tested")
+    ns = _own_namespace("tested", source_dir)
     build.build_marts(spark, source_dir, ns)
     return build.run_data_tests(spark, source_dir, ns)
 
@@ -389,7 +389,7 @@ def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 def deferred_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a base namespace, then rebuild the order fact and sales report into a target
     that reads every other mart from the base."""
-    base, target = _own_namespace("base"), _own_namespace("change")
+    base, target = _own_namespace("base", source_dir), _own_namespace("change", source_dir)
     build.build_marts(spark, source_dir, base)
     return build.deferred_rebuild(spark, source_dir, base, target)["mart_sales_by_nation_quarter"]
 
@@ -397,14 +397,14 @@ def deferred_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 def change_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a base namespace, then rebuild the nation dimension, the order fact and all that
     read them into a target, where only marts that pass their tests are published."""
-    base = _own_namespace("change_base")
+    base = _own_namespace("change_base", source_dir)
     build.build_marts(spark, source_dir, base)
-    return build.change_build(spark, source_dir, base, _own_namespace("change_target"), ("dim_nations", "fct_orders"))
+    return build.change_build(spark, source_dir, base, _own_namespace("change_target", source_dir), ("dim_nations", "fct_orders"))
 
 
 def compare_namespaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two builds of the same sources compared mart by mart."""
-    a, b = _own_namespace("a"), _own_namespace("b")
+    a, b = _own_namespace("a", source_dir), _own_namespace("b", source_dir)
     build.build_marts(spark, source_dir, a)
     build.build_marts(spark, source_dir, b)
     return build.compare_namespaces(spark, a, b)
@@ -445,6 +445,17 @@ def upsert_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame
     return _in_two_runs(incremental.upsert_customer_dimension, spark, source_dir, "raw_customer", "c_loaded_at")[1]
 
 
+#: What the first run of ``incremental_build`` leaves for the second: rows loaded after the start of 1998 (UTC).
+FIRST_RUN_UNTIL = dt.datetime(1998, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def incremental_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all marts from the rows loaded until 1998, then bring them up to date; how that changed the sales report."""
+    namespace = _fresh_namespace("refreshed")
+    refresh.incremental_build(spark, source_dir, namespace, until=int(FIRST_RUN_UNTIL.timestamp()) * 1_000_000)
+    return refresh.incremental_build(spark, source_dir, namespace)
+
+
 # Streaming ----------------------------------------------------------------------------
 
 

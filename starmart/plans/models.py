@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import dims, lines, orders, sales, staging, supply
 from starmart.sources.raw import RawSources
@@ -46,6 +47,18 @@ MODEL_INPUTS: dict[str, tuple[str, ...]] = {
     "mart_part_supply_by_nation": ("int_partsupp_enriched",),
 }
 
+# The marts whose rows have an order, and the columns that they are sorted by.
+MART_ORDER = {
+    "mart_sales_by_nation_quarter": ("nation_name", "region_name", "order_quarter"),
+    "mart_part_supply_by_nation": ("part_key", "nation_name"),
+}
+
+
+def in_order(mart: str, stored: DataFrame) -> DataFrame:
+    """The rows of a stored mart in its order, which reading several files doesn't keep."""
+    keys = MART_ORDER.get(mart, ())
+    return stored.orderBy(*[F.asc_nulls_last(key) for key in keys]) if keys else stored
+
 
 class SalesModels:
     """Lazy access to every model of the sales build, by name or attribute.

@@ -1,10 +1,11 @@
 """Publishing marts into namespaces (catalog databases), atomically per table.
 
-A published table ``ns.name`` is a view over one of two slot tables, ``ns.name__a`` and
-``ns.name__b``. A publish writes the slot the view does not point at, in full, and only
-then repoints the view with ``CREATE OR REPLACE VIEW`` (one catalog operation). Readers
-therefore see either the whole old or the whole new rows, a failed write leaves the old
-ones published, and a rerun replaces rather than appends. Storage stays bounded at two
+A published table ``ns.name`` is a view over one of three slot tables, ``ns.name__a`` to
+``ns.name__c``, used in turn. A publish writes the slot after the one that the view points at,
+in full, and only then repoints the view with ``CREATE OR REPLACE VIEW`` (one catalog
+operation). Readers therefore see either the whole old or the whole new rows, a failed write
+leaves the old ones published, and a rerun replaces rather than appends. A DataFrame read from
+a published table stays valid over the next two publishes. Storage stays bounded at three
 copies. Properties such as an incremental high-water mark are set by the same statement
 that repoints the view, so data and mark change together.
 
@@ -22,7 +23,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SLOTS = ("a", "b")
+_SLOTS = ("a", "b", "c")
 _IDENT = re.compile(r"^[A-Za-z0-9_]+$")
 
 
@@ -102,7 +103,7 @@ class Namespace:
         except (AnalysisException, PySparkException) as err:
             if "LOCATION_ALREADY_EXISTS" not in str(err):
                 raise
-        fresh = f"{slot.rsplit('__', 1)[0]}__{self._run}"
+        fresh = f"{slot.rsplit('__', 1)[0]}__{uuid.uuid4().hex[:12]}"
         writer.saveAsTable(self.qualified(fresh))
         return fresh
 
@@ -113,14 +114,15 @@ class Namespace:
         partition_by: tuple[str, ...] = (),
         bucket_by: tuple[int, str] | None = None,
     ) -> str:
-        """Write ``df`` in full to the slot the view of ``table`` does not read; return it.
+        """Write ``df`` in full to the slot after the one that the view of ``table`` reads; return it.
 
         ``bucket_by`` = (buckets, column) hash-buckets the stored rows, so later joins and
         aggregations on that column read co-partitioned files without a shuffle.
         """
         self.ensure()
         live = self.live_slot(table)
-        slot = next(f"{table}__{s}" for s in _SLOTS if f"{table}__{s}" != live)
+        used = live.removeprefix(f"{table}__") if live else None
+        slot = f"{table}__{_SLOTS[(_SLOTS.index(used) + 1) % len(_SLOTS)] if used in _SLOTS else _SLOTS[0]}"
         return self.write_table(df, slot, partition_by, bucket_by)
 
     def overwrite_partitions(self, table: str, df: DataFrame, partitions: str) -> None:

@@ -9,9 +9,10 @@ Parquet reader. Nothing is filtered, trimmed or deduplicated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.schemas import OPTIONAL, RAW_SCHEMAS
+from starmart.sources.schemas import LOAD_TIMES, OPTIONAL, RAW_SCHEMAS
 
 
 class SourceSchemaError(ValueError):
@@ -98,6 +99,23 @@ class RawSources:
         return self.table(name)
 
 
+class LoadedSources(RawSources):
+    """The raw extract without rows loaded after ``until``, in microseconds since 1970 UTC.
+
+    Rows without a load time count as loaded first; tables that have none are read in full.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, until: int):
+        super().__init__(spark, base)
+        self.until = until
+
+    def table(self, name: str) -> DataFrame:
+        rows, loaded_at = super().table(name), LOAD_TIMES.get(name)
+        if loaded_at is None:
+            return rows
+        return rows.where(F.col(loaded_at).isNull() | (F.col(loaded_at) <= F.timestamp_micros(F.lit(self.until))))
+
+
 def source_scan(spark: SparkSession, source_dir: str, name: str = "raw_lineitem") -> DataFrame:
     """Every stored row of one raw source under its declared column names and types."""
     return RawSources(spark, source_dir).table(name)

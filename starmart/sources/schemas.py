@@ -114,4 +114,7 @@ OPTIONAL: dict[str, frozenset[str]] = {
     "raw_lineitem": frozenset({"l_commitdate", "l_receiptdate", "l_shipinstruct", "l_shipmode", "l_comment"}),
 }
 
+# When a row was loaded, for the sources that say so.
+LOAD_TIMES: dict[str, str] = {"raw_customer": "c_loaded_at", "raw_orders": "o_loaded_at", "raw_lineitem": "l_loaded_at"}
+
 SOURCE_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)

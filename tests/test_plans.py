@@ -10,7 +10,7 @@ import uuid
 import pytest
 
 from starmart.plans import build, jobs
-from starmart.plans.models import SalesModels
+from starmart.plans.models import MART_MODELS, SalesModels
 from starmart.plans.publish import Namespace
 
 BATCH_JOBS = [
@@ -60,9 +60,14 @@ def plan_text(df, mode: str = "formatted") -> str:
     return out.getvalue()
 
 
+def _planned(spark, folder: str, name: str):
+    """The job's own plan; for a mart that of its rows, since the job returns a stored table."""
+    return SalesModels.from_path(spark, folder)[name] if name in MART_MODELS else getattr(jobs, name)(spark, folder)
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_and_no_pairs(spark, sf001, name):
-    text = plan_text(getattr(jobs, name)(spark, sf001))
+    text = plan_text(_planned(spark, sf001, name))
     for node in PYTHON_NODES + PAIR_NODES:
         assert node not in text, f"{name} plans {node}"
 
@@ -77,7 +82,7 @@ def _read_schemas(text: str, table: str) -> list[str]:
 
 
 def test_sales_report_reads_only_needed_line_columns(spark, sf001):
-    text = plan_text(jobs.mart_sales_by_nation_quarter(spark, sf001))
+    text = plan_text(_planned(spark, sf001, "mart_sales_by_nation_quarter"))
     schemas = _read_schemas(text, "raw_lineitem")
     assert schemas, "no scan of raw_lineitem"
     for schema in schemas:
@@ -91,7 +96,7 @@ def test_top_customers_limits_groups_before_the_shuffle(spark, sf001):
 
 
 def test_order_fact_aggregates_lines_before_joining(spark, sf001):
-    text = plan_text(jobs.fct_orders(spark, sf001), "simple")
+    text = plan_text(_planned(spark, sf001, "fct_orders"), "simple")
     line_scan = text.index("raw_lineitem.parquet")
     before_scan = text[:line_scan]
     nearest_aggregate = before_scan.rfind("partial_sum")

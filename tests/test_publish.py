@@ -8,8 +8,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import build
-from starmart.plans.models import MART_MODELS, SalesModels
+from starmart.plans import build, jobs
+from starmart.plans.models import MART_MODELS, SalesModels, in_order
 from starmart.plans.publish import Namespace
 from tests.fixtures import edge_tables, write_tables
 
@@ -187,3 +187,19 @@ def test_publish_survives_folders_left_by_an_earlier_catalog(spark, edge_dir):
     assert stored.count() == fact.count()
     assert ns.live_slot("fct_orders") != "fct_orders__a"
     assert os.path.exists(os.path.join(leftover, "part-0.parquet"))
+
+
+def test_report_in_several_files_keeps_its_order(spark, edge_dir):
+    ns = Namespace(spark, _ns("order")).ensure()
+    report = SalesModels.from_path(spark, edge_dir).mart_sales_by_nation_quarter
+    expected = [tuple(r) for r in report.collect()]
+    stored = ns.publish("mart_sales_by_nation_quarter", report.repartition(4))
+    assert [tuple(r) for r in in_order("mart_sales_by_nation_quarter", stored).collect()] == expected
+    assert [r[0] for r in expected] == sorted(r[0] for r in expected if r[0]) + [None] * sum(not r[0] for r in expected)
+
+
+def test_stored_results_outlive_later_runs(spark, edge_dir, bigger_dir):
+    first = jobs.fct_orders(spark, edge_dir)
+    for folder in (edge_dir, bigger_dir, edge_dir):
+        jobs.fct_orders(spark, folder)
+    assert first.count() == 7
