@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import checks
+from starmart.operators import checks, cleaning
 from starmart.plans import views
 from starmart.plans.models import ALL_MODELS, MART_MODELS, MODEL_INPUTS, SalesModels, in_order
 from starmart.plans.publish import Namespace, row_counts
@@ -106,6 +107,17 @@ def _publish_passing(ns: Namespace, staged: dict[str, str], failed: set[str]) ->
     return passing
 
 
+def _checked_marts(models: SalesModels, ns: Namespace) -> DataFrame:
+    """Write all marts, test them, publish those that pass; return the test results."""
+    staged = _stage_marts(models, ns, MART_MODELS)
+    tests = checks.run_data_tests(models.__getitem__)
+    # One row per declared test (31): computed once, then used both to gate publishing
+    # and as the result, so the result describes exactly the data that was gated.
+    outcome = tests.collect()
+    _publish_passing(ns, staged, {r["model"] for r in outcome if r["failures"] > 0})
+    return models.spark.createDataFrame(outcome, tests.schema)
+
+
 def build_checked(spark: SparkSession, source_dir: str, namespace: str) -> DataFrame:
     """Build all marts, run the declared data tests on the new data, publish passing marts.
 
@@ -113,15 +125,8 @@ def build_checked(spark: SparkSession, source_dir: str, namespace: str) -> DataF
     A mart is published only if its own tests and those of every model upstream of it
     pass; other marts keep their last published version. Returns the test results.
     """
-    ns = Namespace(spark, namespace).ensure()
     models = SalesModels(RawSources(spark, source_dir), run_ts=build_start(), fold_line_fact=False)
-    staged = _stage_marts(models, ns, MART_MODELS)
-    tests = checks.run_data_tests(models.__getitem__)
-    # One row per declared test (31): computed once, then used both to gate publishing
-    # and as the result, so the result describes exactly the data that was gated.
-    outcome = tests.collect()
-    _publish_passing(ns, staged, {r["model"] for r in outcome if r["failures"] > 0})
-    return spark.createDataFrame(outcome, tests.schema)
+    return _checked_marts(models, Namespace(spark, namespace).ensure())
 
 
 def run_data_tests(spark: SparkSession, source_dir: str, namespace: str) -> DataFrame:
@@ -132,6 +137,48 @@ def run_data_tests(spark: SparkSession, source_dir: str, namespace: str) -> Data
     return checks.run_data_tests(models.__getitem__)
 
 
+class _CurrentSources(RawSources):
+    """The raw extract with some tables replaced."""
+
+    def __init__(self, sources: RawSources, current: dict[str, DataFrame]):
+        super().__init__(sources.spark, sources.base, sources.layout)
+        self.current = current
+
+    def table(self, name: str) -> DataFrame:
+        return self.current[name] if name in self.current else super().table(name)
+
+
+class DataTestError(RuntimeError):
+    """Marts that must pass their tests don't."""
+
+
+def clean_build(spark: SparkSession, source_dir: str, namespace: str) -> DataFrame:
+    """Build the marts from one current row per key, set all other rows aside; return the sales report.
+
+    Each dirty raw table is split once (see ``starmart.operators.cleaning``). Its rows are stored
+    in ``split_<table>`` with a ``reason`` and their ``copies``; the view ``quarantined_<table>``
+    shows those that were set aside, and ``quarantine`` counts them per table and reason. The
+    marts replace earlier ones if all data tests pass, and the results are in ``data_tests``; else
+    ``DataTestError`` names the failures.
+    """
+    ns, sources = Namespace(spark, namespace).ensure(), RawSources(spark, source_dir)
+    current, counts = {}, []
+    for name, rule in cleaning.RULES.items():
+        stored = ns.publish(f"split_{name}", cleaning.split_current(sources.table(name), rule), partition_by=("reason",))
+        ns.point(f"quarantined_{name}", ns.live_slot(f"split_{name}"), where=f"reason <> '{cleaning.CURRENT}'")
+        current[name] = stored.where(F.col("reason") == cleaning.CURRENT).drop("reason", "copies")
+        aside = stored.where(F.col("reason") != cleaning.CURRENT).groupBy("reason").agg(F.sum("copies").alias("row_count"))
+        counts.append(aside.select(F.lit(name).alias("table_name"), "reason", "row_count"))
+    ns.publish("quarantine", reduce(DataFrame.unionByName, counts))
+    models = SalesModels(_CurrentSources(sources, current), run_ts=build_start(), fold_line_fact=False)
+    tests = ns.publish("data_tests", _checked_marts(models, ns))
+    failing = [f"{r['test']} of {r['model']}.{r['column_name']}" for r in tests.where("failures > 0").collect()]
+    if failing:
+        raise DataTestError("after cleaning, these tests still fail: " + ", ".join(failing))
+    report = "mart_sales_by_nation_quarter"
+    return in_order(report, ns.table(report))
+
+
 class MissingMartError(LookupError):
     """A mart a deferred rebuild must read is absent from the base namespace."""
 

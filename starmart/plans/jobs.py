@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import checks, loads, sales, staging, supply, versions
+from starmart.operators import checks, history, loads, sales, sourcing, staging, supply, versions
 from starmart.plans import build, incremental, refresh
 from starmart.plans.models import SalesModels, in_order
 from starmart.sources.raw import RawSources
@@ -258,6 +258,12 @@ def supplier_stock_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return supply.supplier_stock_value(_models(spark, source_dir).stg_partsupps)
 
 
+def sourcing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which suppliers should deliver the units on open order lines at the lowest cost, and what stock can't cover."""
+    m = _models(spark, source_dir)
+    return sourcing.sourcing_plan(m.stg_lineitems, m.stg_partsupps)
+
+
 def offers_from_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stand-in supply offers derived from the raw order lines."""
     return supply.offers_from_lines(RawSources(spark, source_dir).table("raw_lineitem"))
@@ -266,6 +272,12 @@ def offers_from_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 # Versions -----------------------------------------------------------------------------
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer with its validity period and the orders placed in it."""
+    m = _models(spark, source_dir)
+    return history.customer_history(m.sources.table("raw_customer"), m.dim_nations, m.fct_orders)
+
+
 def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest loaded version of each customer."""
     return versions.current_customers(RawSources(spark, source_dir).table("raw_customer"))
@@ -379,6 +391,11 @@ def build_checked(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.build_checked(spark, source_dir, _own_namespace("checked", source_dir))
 
 
+def clean_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the marts from one current row per key, set other rows aside with reasons; the sales report, each sale counted once."""
+    return build.clean_build(spark, source_dir, _own_namespace("clean", source_dir))
+
+
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build into a namespace of its own, then run the 31 data tests over it."""
     ns = _own_namespace("tested", source_dir)
