@@ -14,12 +14,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import checks, history, loads, sales, sourcing, staging, supply, versions
+from starmart.operators import baskets, checks, drift, history, loads, sales, sourcing, staging, supply, versions
 from starmart.plans import build, incremental, refresh
 from starmart.plans.models import SalesModels, in_order
 from starmart.sources.raw import RawSources
 from starmart.sources.raw import source_scan as _source_scan
-from starmart.sources.schemas import SOURCE_NAMES
+from starmart.sources.schemas import LOAD_TIMES, SOURCE_NAMES
 from starmart.streaming import jobs as streams
 
 
@@ -264,6 +264,11 @@ def sourcing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return sourcing.sourcing_plan(m.stg_lineitems, m.stg_partsupps)
 
 
+def parts_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parts that at least three orders hold together, how often, and how much more often than chance."""
+    return baskets.parts_bought_together(_models(spark, source_dir).stg_lineitems)
+
+
 def offers_from_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stand-in supply offers derived from the raw order lines."""
     return supply.offers_from_lines(RawSources(spark, source_dir).table("raw_lineitem"))
@@ -532,3 +537,9 @@ def restated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_loaded_lines_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines per ship quarter that loaded more than 30 days after shipping."""
     return loads.late_loaded_lines_by_quarter(RawSources(spark, source_dir).table("raw_lineitem"))
+
+
+def load_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each measure and code column shifted from one month's loads to the next."""
+    sources = RawSources(spark, source_dir)
+    return drift.load_drift({name: (sources.table(name), loaded_at) for name, loaded_at in LOAD_TIMES.items()})
