@@ -1,16 +1,16 @@
-"""Document fingerprints from the word pairs that follow anchor words.
+"""Document fingerprints from the content words that follow anchor words.
 
 Anchors are common words, which are frequent in prose and rare in navigation or tables, and
 half of all other words, chosen by their own hash, so that texts of any kind, language and
-length have them. The two words after each anchor form a chain, and the set of a text's chains
-is its fingerprint: an edit changes only the chains it touches. Texts are compared by Jaccard
-similarity where the sizes of their fingerprints leave a chance.
+length have them. The next two words after an anchor that aren't common form a chain, and the set
+of a text's chains is its fingerprint: an edit changes only the chains it touches. Texts are
+compared by Jaccard similarity where the sizes of their fingerprints leave a chance.
 Everything here is SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words that are frequent in English, German, French and Spanish prose.
@@ -20,83 +20,42 @@ ANCHORS = (
     "le la les et en du de une un que est pour dans par sur pas au avec "
     "el los las y se del por con no una para al su"
 ).split()
-#: Fingerprints less alike than this count as unlike; their sizes alone rule out most pairs.
-LEAST = 0.05
-#: Rows per group in which documents are put in order.
-_GROUP = 1024
 
 
 def with_signatures(frame: DataFrame, text: str, into: str) -> DataFrame:
-    """Add the sorted distinct hashes of a text's chains; a text of too few words for any has one, of all its words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    after = lambda place, step: F.get("_words", place + step)
-    anchor = lambda word: (F.hash(word).bitwiseAND(1) == 0) | word.isin(ANCHORS)
-    chains = F.transform("_words", lambda word, place: F.when(anchor(word) & after(place, 2).isNotNull(), F.hash(after(place, 1), after(place, 2))))
-    found = F.when(F.size(into) > 0, F.col(into)).otherwise(F.array(F.hash("_words")))
-    return frame.withColumn("_words", words).withColumn(into, F.array_sort(F.array_distinct(F.array_compact(chains)))).withColumn(into, found).drop("_words")
-
-
-def size_band(found: Column) -> Column:
-    """Sets whose bands are more than one apart are less alike than LEAST."""
-    return F.floor(F.log(F.size(found)) / F.log(F.lit(1 / LEAST)))
+    """Add the sorted distinct hashes of a text's chains; a text of too few words for any has one, of all its words.
 
-
-def likeness(one: Column, other: Column) -> Column:
-    """Jaccard similarity of two signature sets, 0 if below LEAST; sets of too different sizes aren't intersected."""
+    The start of a text counts as an anchor.
+    """
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    content = F.transform("_words", lambda word: F.when(~word.isin(ANCHORS), word))  # null for common words
+    led = lambda word, place: F.when(word.isNotNull(), F.struct(word.alias("word"), F.get("_content", place - 1).isNull().alias("led")))
+    after = lambda place, step: F.get("_content", place + step)["word"]
+    anchored = lambda word, place: word["led"] | (F.hash(after(place, -1)).bitwiseAND(1) == 0)
+    chain = lambda word, place: F.when(anchored(word, place) & after(place, 1).isNotNull(), F.hash(word["word"], after(place, 1)))
+    found = frame.withColumn("_words", words).withColumn("_content", content)
+    found = found.withColumn("_content", F.array_compact(F.transform("_content", led)))
+    found = found.withColumn(into, F.array_sort(F.array_distinct(F.array_compact(F.transform("_content", chain)))))
+    return found.withColumn(into, F.when(F.size(into) > 0, F.col(into)).otherwise(F.array(F.hash("_words")))).drop("_words", "_content")
+
+
+def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
+    """Jaccard similarity of two signature sets. Sets whose sizes rule out ``least`` aren't intersected and count as 0."""
     smaller, larger = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
     common = F.size(F.array_intersect(one, other))
-    jaccard = common / (F.size(one) + F.size(other) - common)
-    possible = (F.abs(size_band(one) - size_band(other)) <= 1) & (smaller >= LEAST * larger)
-    return F.when(possible, F.when(jaccard >= LEAST, jaccard).otherwise(0.0)).otherwise(0.0)
+    return F.when(smaller >= least * larger, common / (smaller + larger - common)).otherwise(0.0)
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` of the document with the next smaller doc_id; after the smallest comes the largest.
-
-    Documents are put in order within groups of neighbouring ids. The first of each group is
-    also sent to the group above, whose last document it follows.
-    """
-    group = F.floor(F.col("doc_id") / _GROUP)
-    tops = docs.groupBy(group.alias("from")).agg(F.max("doc_id").alias("top"))
-    order = Window.orderBy("from")
-    above = F.coalesce(F.lead("from").over(order), F.min("from").over(Window.partitionBy()))
-    tops = tops.select("top", above.alias("above"))
-    own = docs.withColumn("group", group).withColumn("guest", F.lit(False))
-    guests = docs.join(tops, docs["doc_id"] == tops["top"]).dropDuplicates(["doc_id"]).drop("top")
-    guests = guests.withColumnRenamed("above", "group").withColumn("guest", F.lit(True))
-    down = Window.partitionBy("group").orderBy("guest", F.desc("doc_id"))
-    following = {f"next_{name}": F.lead(name).over(down) for name in columns}
-    return own.unionByName(guests).withColumns(following).where("not guest").drop("group", "guest")
-
-
-def edited(text: Column, other: Column) -> Column:
-    """A text whose last third is replaced by as much of the start of another."""
-    third = F.floor(F.char_length(text) / 3).cast("int")
-    return F.concat(F.substring(text, F.lit(1), F.char_length(text) - third), F.substring(other, F.lit(1), third))
+def written(signatures: Column) -> Column:
+    """A fingerprint as text."""
+    return F.array_join(signatures.cast("array<string>"), " ")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text of ``docs`` (``doc_id``, ``text``) and compare it with an edited copy and the next text.
+    """Return ``doc_id``, ``n_chars`` and ``fingerprint`` of every text of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``. Null counts as empty. Equal texts have equal fingerprints.
+    Null counts as empty. Equal texts have equal fingerprints.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    found = with_next(with_signatures(texts, "text", "found"), ["text", "found"])
-    found = found.withColumn("edited", edited(F.col("text"), F.col("next_text")))
-    found = with_signatures(found, "edited", "edited_found")
-    written = lambda name: F.array_join(F.col(name).cast("array<string>"), " ")
-    return found.select(
-        "doc_id",
-        F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        written("found").alias("fingerprint"),
-        written("edited_found").alias("edited_fingerprint"),
-        likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
-        likeness(F.col("found"), F.col("next_found")).alias("near_next"),
-    )
-
-
-def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of edited copies."""
-    return fingerprints(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    found = with_signatures(texts, "text", "found")
+    return found.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), written(F.col("found")).alias("fingerprint"))

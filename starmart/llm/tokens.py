@@ -49,7 +49,5 @@ def encode(vocabulary: str, text: str | None) -> np.ndarray:
     """The token ids of a text; null has none."""
     text = text or ""
     if len(text) >= 500_000 and LONG_SPACE.search(text):
-        ids = _patient_encoder(vocabulary).encode(text, add_special_tokens=False).ids
-    else:
-        ids = encoder(vocabulary).encode(text, allowed_special="all")
-    return np.array(ids, dtype=np.uint32)
+        return np.array(_patient_encoder(vocabulary).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    return encoder(vocabulary).encode_to_numpy(text, allowed_special="all")

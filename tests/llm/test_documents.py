@@ -237,11 +237,14 @@ def test_longest_rule_wins(spark):
     assert [found[k][2] for k in range(3, 7)] == ["example.org/en/1", None, "com/fr/", "com/de/"]
 
 
-def test_fingerprints_follow_ids_downwards(docs, texts):
+def test_fingerprints_are_chains_of_content_words(docs, texts, spark):
     found = {r.doc_id: r for r in spot_signatures.fingerprints(docs).collect()}
-    assert found[10].fingerprint == found[11].fingerprint
-    assert found[11].near_next == 1.0
+    assert found[10].fingerprint == found[11].fingerprint != found[13].fingerprint
     assert found[5].n_chars == 0 and len(found) == len(texts)
+    pairs = [("the river of the stone bridge", "a river to be stone and bridge"), ("river stone bridge", "river stone garden")]
+    both = spark.createDataFrame(pairs, "a string, b string")
+    both = spot_signatures.with_signatures(spot_signatures.with_signatures(both, "a", "x"), "b", "y")
+    assert [r[0] for r in both.select(spot_signatures.likeness(F.col("x"), F.col("y"))).collect()][0] == 1.0
 
 
 @pytest.mark.parametrize("words", [WORDS, "река камень бумага свет сад окно серебро утро станция мост".split()])
