@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import baskets, checks, drift, history, loads, sales, sourcing, staging, supply, versions
+from starmart.operators import baskets, checks, drift, history, loads, report_history, sales, sourcing, staging, supply, versions
 from starmart.plans import build, incremental, refresh
 from starmart.plans.models import SalesModels, in_order
 from starmart.sources.raw import RawSources
@@ -145,6 +145,13 @@ def mart_part_supply_by_nation(spark: SparkSession, source_dir: str) -> DataFram
 # Reports ------------------------------------------------------------------------------
 
 
+def sales_report_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales report as it stood at every month start, to audit published figures."""
+    m = _models(spark, source_dir)
+    raw = [m.sources.table(name) for name in ("raw_customer", "raw_orders", "raw_lineitem")]
+    return report_history.sales_report_history(*raw, m.dim_nations)
+
+
 def sales_by_region_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per customer region and quarter."""
     m = _models(spark, source_dir)
