@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import baskets, checks, drift, history, loads, report_history, sales, sourcing, staging, supply, versions
+from starmart.operators import baskets, checks, drift, duplicates, history, loads, report_history, sales, sourcing, staging, supply, versions
 from starmart.plans import build, incremental, refresh
 from starmart.plans.models import SalesModels, in_order
 from starmart.sources.raw import RawSources
@@ -290,6 +290,11 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.customer_history(m.sources.table("raw_customer"), m.dim_nations, m.fct_orders)
 
 
+def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers stored under several keys despite typing differences, each with one main key."""
+    return duplicates.duplicate_customers(current_customers(spark, source_dir))
+
+
 def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest loaded version of each customer."""
     return versions.current_customers(RawSources(spark, source_dir).table("raw_customer"))
