@@ -6,8 +6,7 @@ that passes may still be absent, one that is stopped is certainly absent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,10 +71,14 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(seen[times > 1].astype(np.int64))], ["value"])
 
 
-def bitmap_of_repeated(frame: DataFrame, column: str) -> np.ndarray:
-    """The bits of all values of a long column, which holds no null, that occur in several rows."""
+def bitmap_of_repeated(frame: DataFrame, column: str, values: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> np.ndarray:
+    """The bits of all values of a long column, which holds no null, that occur in several rows.
+
+    With ``values``, that function makes the column from the frame's batches, within the same tasks.
+    """
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packs = frame.select(column).mapInArrow(partial(_dealt, column=column), "part int, pack binary")
+    source = frame.select(column) if values is iter else frame
+    packs = source.mapInArrow(lambda batches: _dealt(values(batches), column), "part int, pack binary")
     return bitmap_of(packs.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(_repeated, "value long"), "value")
 
 
