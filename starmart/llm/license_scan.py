@@ -6,6 +6,7 @@ unchanged. Seeds are searched exactly; around each one a bounded-error match dec
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -56,15 +57,23 @@ def notices_in(words: bytes, phrases: dict[str, str]) -> list[dict]:
             while at >= 0:
                 starts.add(at - offset)
                 at = words.find(seed, at + 1)
-        exact = {start for start in starts if start > 0 and words.startswith(whole, start - 1)}
-        spans = {(start, start + len(phrase)): 0 for start in exact}
-        for start in sorted(starts - exact):
-            if errors and not any(low < start + len(phrase) and start < high for low, high in spans):
+        exact = sorted(start for start in starts if start > 0 and words.startswith(whole, start - 1))
+        spans, last = [(start, start + len(phrase), 0) for start in exact], -len(phrase)
+
+        def taken(low: int, high: int) -> bool:
+            """Whether an exact place or the last inexact one, which lies behind all others, overlaps this span."""
+            return low < last or bisect_right(exact, low - len(phrase)) < bisect_left(exact, high)
+
+        for start in sorted(starts.difference(exact)) if errors else ():
+            if not taken(start, start + len(phrase)):
                 match = pattern.search(words, max(0, start - errors - 1), start + len(phrase) + errors + 1)
-                if match and not any(low < match.end() and match.start() < high for low, high in spans):
-                    spans[match.span()] = sum(match.fuzzy_counts)
-        for (low, high), wrong in spans.items():
-            found.append({"phrase": phrase, "label": label, "word": words.count(b" ", 1, low), "n_words": words.count(b" ", low, high) + 1, "errors": wrong})
+                if match and not taken(*match.span()):
+                    spans.append((*match.span(), sum(match.fuzzy_counts)))
+                    last = match.end()
+        word, counted = 0, 1
+        for low, high, wrong in sorted(spans):
+            word, counted = word + words.count(b" ", counted, low), low
+            found.append({"phrase": phrase, "label": label, "word": word, "n_words": words.count(b" ", low, high) + 1, "errors": wrong})
     return sorted(found, key=lambda one: (one["word"], one["phrase"]))
 
 

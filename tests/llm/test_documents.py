@@ -138,6 +138,31 @@ def test_near_lines_have_a_key_in_common(percent):
             assert np.intersect1d(keys[: counts[0]], keys[counts[0] :]).size, (line, near)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_bits_never_rule_out_near_lines(percent):
+    rng = random.Random(percent)
+    for _ in range(300):
+        line = rng.choices(WORDS, k=rng.randrange(1, 50))
+        near = list(line)
+        for _ in range(rng.randrange(12)):
+            near[(at := rng.randrange(len(near) + 1)) : at + rng.randrange(2)] = rng.choices(WORDS, k=rng.randrange(2))
+        if 100 * line_dedup.edit_distance(line, near) <= (100 - percent) * max(len(line), len(near)):
+            words = words_of(pa.array([" ".join(line), " ".join(near)]))
+            bits = line_dedup._bits(words, np.arange(2))
+            assert line_dedup.may_be_near(words.counts, bits, np.array([0]), np.array([1]), percent).all()
+
+
+def test_rows_of_a_key_stay_together_across_batches():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        keys = np.sort(rng.integers(0, 8, rng.integers(1, 60)))
+        cuts = np.sort(rng.integers(0, len(keys) + 1, 6))
+        batches = [pa.RecordBatch.from_pydict({"key": pa.array(part, pa.int64())}) for part in np.split(keys, cuts)]
+        tables = [table["key"].to_pylist() for table in line_dedup._whole_keys(iter(batches))]
+        assert sum(tables, []) == keys.tolist()
+        assert sum(len(set(table)) for table in tables) == len(set(keys.tolist()))
+
+
 def test_edit_distance_equals_table():
     def table(a, b):
         row = list(range(len(b) + 1))
@@ -229,6 +254,25 @@ def test_notices_with_and_without_errors(spark):
     assert found == {1: [("cc-by", 1, 0), ("reserved", 4, 0)], 2: [("gpl", 1, 2)], 3: [], 4: []}
 
 
+def test_exact_notices_equal_a_search_at_every_word():
+    rng = random.Random(3)
+    for _ in range(200):
+        words = rng.choices(["all", "rights", "reserved", "reservd", "cc", "by", "general", "public", "license"], k=rng.randrange(60))
+        found = license_scan.notices_in(f" {' '.join(words)} ".encode(), license_scan.BASE)
+        exact = {(one["phrase"], one["word"]) for one in found if not one["errors"]}
+        assert exact == {(phrase, k) for phrase in license_scan.BASE for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()}
+
+
+def test_many_wrong_notices_in_one_text_are_all_found():
+    found = license_scan.notices_in(b" " + b"all rights reservd " * 20_000, license_scan.BASE)
+    assert [one["word"] for one in found] == list(range(0, 60_000, 3))
+
+
+def test_notice_that_lacks_letters_at_the_start_of_a_text():
+    found = license_scan.notices_in(b" undrxtheapache license ", license_scan.NOTICES)
+    assert [(one["label"], one["word"], one["errors"]) for one in found] == [("apache", 0, 3)]
+
+
 def test_longest_rule_wins(spark):
     urls = [None, "no scheme", "http://A.example.org/es/1?x", "https://example.org/en/12#y", "http://x.org", "http://a.com/fr/3", "http://b.com/de/3"]
     found = {r.page_id: (r.host, r.path, r.rule) for r in url_filter.judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
