@@ -122,6 +122,12 @@ def test_long_lines_of_any_script_and_word_count_are_compared(spark):
     assert cleaned == {1: rows[0][1], 2: "yes it is", 3: ""}
 
 
+def test_words_of_all_documents_are_counted(spark):
+    docs = spark.createDataFrame([(k, f"word{k}") for k in range(40)], "doc_id long, text string")
+    words = words_of(pa.array([f"word{k}" for k in range(40)])).hashes
+    assert (line_dedup.word_ranks(docs)[(words % np.uint64(line_dedup._BUCKETS)).astype(np.int64)] > 0).all()
+
+
 @pytest.mark.parametrize("percent", [60, 75, 80, 90])
 def test_near_lines_have_a_key_in_common(percent):
     rng = random.Random(percent)
