@@ -334,3 +334,12 @@ def test_one_of_repeated_rows_stays(spark):
     rows = [(1, _text(8, 30)), (1, _text(8, 30)), (2, _text(9, 30)), (3, None), (3, None)]
     kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
+
+
+def test_cleaning_a_corpus_counts_the_words_of_all_documents(spark, monkeypatch):
+    seen, count = [], line_dedup.word_ranks
+    monkeypatch.setattr(line_dedup, "word_ranks", lambda texts: seen.append(count(texts)) or seen[0])
+    docs = spark.createDataFrame([(k, f"word{k}") for k in range(40)], "doc_id long, text string")
+    corpus_pipeline.drop_line_repeats(spark, docs, "")
+    words = words_of(pa.array([f"word{k}" for k in range(40)])).hashes
+    assert (seen[0][(words % np.uint64(line_dedup._BUCKETS)).astype(np.int64)] > 0).all()
