@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.bitmap import bitmap_of, only_held
 from starmart.llm.links import checked_links, connected, families, stored
 from starmart.llm.text import SPACED, mixed, shingle_sets, slices, words_of
 
@@ -153,7 +154,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     # The index is larger than the texts' words are many: it is made anew for each use, not stored.
     candidates = families(texts.mapInArrow(partial(_entries, shingle=shingle, percent=percent), "key long, id long"))
     candidates = stored(candidates.join(lowest.select("id"), "id"))
-    linked = checked_links(candidates, texts.withColumnRenamed("doc_id", "id"), partial(_check, shingle=shingle, percent=percent))
+    records = only_held(texts.withColumnRenamed("doc_id", "id"), "id", bitmap_of(candidates, "id"))
+    linked = checked_links(candidates, records, partial(_check, shingle=shingle, percent=percent))
     groups = lowest.join(linked, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return sets.join(groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -122,10 +122,26 @@ def test_long_lines_of_any_script_and_word_count_are_compared(spark):
     assert cleaned == {1: rows[0][1], 2: "yes it is", 3: ""}
 
 
+def test_filter_of_repeated_values_grows_with_the_data(spark):
+    values = np.arange(1 << 21, dtype=np.int64) * 8  # every value occurs twice
+    frame = spark.range(1 << 22).selectExpr("(id % 2097152) * 8 AS key")
+    bits = bitmap.bitmap_of_repeated(frame, "key", bits=bitmap.bits_for(1 << 25))
+    assert len(bits) * 64 == 1 << 25 and bitmap.may_hold(bits, values.view(np.uint64)).all()
+    assert not bitmap.may_hold(bits, (values + (1 << 24)).view(np.uint64)[: 1 << 10]).any()
+
+
+def test_lines_that_share_a_key_are_parted_by_likeness():
+    bits = np.array([0, 1, -1, -2, 0], dtype=np.int64)
+    rows = pa.RecordBatch.from_pydict({"key": [1, 1, 1, 1, 2], "id": [10, 11, 12, 13, 10], "size": pa.array([10] * 5, pa.int32()), "bits": bits})
+    found = pa.Table.from_batches(line_dedup._possible(iter([rows]), 80)).to_pydict()
+    sets = {name: {k for k, other in zip(found["id"], found["component"]) if other == name} for name in found["component"]}
+    assert sorted(map(sorted, sets.values())) == [[10, 11], [12, 13]]
+
+
 def test_words_of_all_documents_are_counted(spark):
     docs = spark.createDataFrame([(k, f"word{k}") for k in range(40)], "doc_id long, text string")
     words = words_of(pa.array([f"word{k}" for k in range(40)])).hashes
-    assert (line_dedup.word_ranks(docs)[(words % np.uint64(line_dedup._BUCKETS)).astype(np.int64)] > 0).all()
+    assert (line_dedup.word_ranks(docs)[0][(words % np.uint64(line_dedup._BUCKETS)).astype(np.int64)] > 0).all()
 
 
 @pytest.mark.parametrize("percent", [60, 75, 80, 90])
@@ -342,4 +358,4 @@ def test_cleaning_a_corpus_counts_the_words_of_all_documents(spark, monkeypatch)
     docs = spark.createDataFrame([(k, f"word{k}") for k in range(40)], "doc_id long, text string")
     corpus_pipeline.drop_line_repeats(spark, docs, "")
     words = words_of(pa.array([f"word{k}" for k in range(40)])).hashes
-    assert (seen[0][(words % np.uint64(line_dedup._BUCKETS)).astype(np.int64)] > 0).all()
+    assert (seen[0][0][(words % np.uint64(line_dedup._BUCKETS)).astype(np.int64)] > 0).all()
