@@ -29,3 +29,19 @@ def linked_groups(edges: DataFrame) -> DataFrame:
         left = near.where("a <> b").distinct().checkpoint()
         before, now = now, _state(left)
     return left.select(F.col("a").alias("id"), F.col("b").alias("main")).union(left.select("b", "b").distinct())
+
+
+#: Rows that one task sorts or groups at once.
+ROWS_PER_TASK = 1 << 19
+
+
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a large table by ``key`` to tasks of about ``ROWS_PER_TASK``, for joins and groups on it.
+
+    Spark merges small partitions by their compressed bytes. Narrow rows compress so well that a
+    task would get many millions, whose groups need far more memory. For keys without skew.
+    """
+    count = rows.count()
+    if count <= 2 * ROWS_PER_TASK:
+        return rows
+    return rows.repartition(max(count // ROWS_PER_TASK, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import baskets, checks, drift, duplicates, history, loads, report_history, sales, sourcing, staging, supply, versions
+from starmart.operators import baskets, checks, drift, duplicates, groups, history, loads, report_history, sales, sourcing, staging, supply, versions
 from starmart.plans import build, incremental, refresh
 from starmart.plans.models import SalesModels, in_order
 from starmart.sources.raw import RawSources
@@ -27,6 +27,14 @@ def _models(spark: SparkSession, source_dir: str) -> SalesModels:
     return SalesModels.from_path(spark, source_dir)
 
 
+def _dealt_models(spark: SparkSession, source_dir: str) -> SalesModels:
+    """The models over lines, headers, customers and offers that are dealt by key to tasks of bounded size."""
+    models = _models(spark, source_dir)
+    for name, key in (("stg_lineitems", "order_key"), ("stg_orders", "order_key"), ("stg_customers", "customer_key"), ("stg_partsupps", "part_key")):
+        models.provide(name, groups.dealt(models[name], key))
+    return models
+
+
 def _own_namespace(purpose: str, source_dir: str) -> str:
     """The namespace of a job that replaces what its last run over the same extract stored."""
     return f"starmart_{purpose}_{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:10]}"
@@ -325,7 +333,7 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated (order key, line number) pairs of the line fact."""
-    return checks.check_grain(_models(spark, source_dir).fct_order_line_items, ("order_key", "line_number"))
+    return checks.check_grain(_dealt_models(spark, source_dir).fct_order_line_items, ("order_key", "line_number"))
 
 
 def check_row_parity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import uuid
 
 import pytest
 
+from starmart.operators import groups
 from starmart.plans import build, jobs
 from starmart.plans.models import MART_MODELS, SalesModels
 from starmart.plans.publish import Namespace
@@ -104,6 +105,12 @@ def test_order_fact_aggregates_lines_before_joining(spark, sf001):
     assert nearest_aggregate > nearest_exchange, "line rows are shuffled before they are aggregated"
 
 
+@pytest.mark.parametrize("name", ["check_grain"])
+def test_checks_of_large_tables_deal_rows_to_tasks_of_bounded_size(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
+    assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001), "simple")
+
+
 def test_no_stored_mart_is_dealt_by_a_skewed_key(spark, odd):
     ns_name = f"plans_{uuid.uuid4().hex[:8]}"
     build.build_marts(spark, odd, ns_name)
