@@ -343,7 +343,7 @@ def check_row_parity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def grain_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per model: key combinations that break its grain, and the extra rows."""
-    return checks.grain_report(_models(spark, source_dir).__getitem__)
+    return checks.grain_report(_dealt_models(spark, source_dir).__getitem__)
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
