@@ -328,7 +328,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orphan foreign keys across the nine documented links."""
-    return checks.check_relationships(_models(spark, source_dir).__getitem__)
+    return checks.check_relationships(_dealt_models(spark, source_dir).__getitem__)
 
 
 def check_grain(spark: SparkSession, source_dir: str) -> DataFrame:

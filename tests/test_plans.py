@@ -105,7 +105,7 @@ def test_order_fact_aggregates_lines_before_joining(spark, sf001):
     assert nearest_aggregate > nearest_exchange, "line rows are shuffled before they are aggregated"
 
 
-@pytest.mark.parametrize("name", ["check_grain", "grain_report"])
+@pytest.mark.parametrize("name", ["check_grain", "grain_report", "check_relationships"])
 def test_checks_of_large_tables_deal_rows_to_tasks_of_bounded_size(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001), "simple")
