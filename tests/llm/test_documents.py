@@ -105,6 +105,19 @@ def test_families_are_checked_in_blocks(spark):
     assert found == {k: k % 5 for k in range(50)}
 
 
+def test_only_lines_that_may_be_near_have_their_texts_compared_and_each_once(spark, monkeypatch):
+    pick = random.Random(3)
+    unlike = [[*pick.sample([f"word{k}" for k in range(300)], 98), f"rare{n % 15}", f"pair{n % 15}"] for n in range(30)]
+    near = [f"near{k}" for k in range(100)]
+    near = [[*near[:k], "other", *near[k + 1 :]] for k in range(30)]
+    docs = spark.createDataFrame([(n, " ".join(line)) for n, line in enumerate(near + unlike)], "doc_id long, text string")
+    compared, check = [], line_dedup.checked_links
+    monkeypatch.setattr(line_dedup, "checked_links", lambda family, *rest, **options: compared.append(family) or check(family, *rest, **options))
+    assert sorted(r.doc_id for r in line_dedup.repeated_lines(docs).collect()) == list(range(1, 30))
+    ids = [r.id for r in compared[0].collect()]
+    assert len(ids) == len(set(ids)) == 30
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     line, other = _text(4, 30), _text(5, 30)
     near = line.replace(line.split()[10], "changed", 1)
