@@ -154,7 +154,7 @@ def gradient(weights: np.ndarray, seen: np.ndarray, wanted: np.ndarray, begins:
     return float(loss), slopes
 
 
-def trained(weights: np.ndarray, vocabulary: Vocabulary, texts: Iterator[list[np.ndarray]], rate: float = 0.01, at_once: int = 32) -> tuple[np.ndarray, int]:
+def trained(weights: np.ndarray, vocabulary: Vocabulary, texts: Iterator[list[np.ndarray]], rate: float = 0.01, at_once: int = 128) -> tuple[np.ndarray, int]:
     """Weights after one pass over the texts by Adam, and how many windows it took."""
     weights, steps, count = weights.copy(), 0, 0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)

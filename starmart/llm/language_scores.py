@@ -1,8 +1,8 @@
 """Log probabilities of whole texts by a trained language model, beside those of plain word frequencies.
 
-The model (see ``starmart.llm.attention``) learns from a fixed share of the learned documents, so
-that what it sees grows with the corpus. Every task trains on its own documents from common
-weights; after each round the weights are averaged.
+The model (see ``starmart.llm.attention``) learns from all learned documents, each in one of a few
+rounds. Every task trains on its own documents from common weights; after each round the weights
+are averaged.
 
 Word frequencies are exact. The counts of frequent words, of which there can't be many, are sent to
 all tasks. Rare words are looked up by a join: none occurs often enough to crowd a partition.
@@ -23,8 +23,8 @@ from starmart.llm.links import stored
 from starmart.llm.text import SPACED, slices, words_of
 from starmart.llm.tokens import encode, read_vocabulary
 
-#: The model trains on one in so many learned documents, in so many rounds.
-ONE_IN, ROUNDS = 32, 3
+#: The learned documents are dealt to so many rounds of training.
+ROUNDS = 3
 #: Subwords per task and round, below which training isn't spread further: each task needs many steps.
 TAUGHT = 300_000
 #: A word is frequent from this share of all words on: there are at most as many such words.
@@ -41,21 +41,21 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 
 def train_model(docs: DataFrame, vocabulary: str, end: int, size: int) -> tuple[np.ndarray, attention.Vocabulary]:
-    """Weights and vocabulary learned from a share of ``docs``; ``vocabulary`` has ids below ``size``, one of them ``end``."""
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(ONE_IN * ROUNDS))
-    some = docs.where(part < ROUNDS).select(part.cast("int").alias("round"), "text")
+    """Weights and vocabulary learned from all ``docs``; ``vocabulary`` has ids below ``size``, one of them ``end``."""
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).cast("int").alias("round"), "text")
+    kind = np.min_scalar_type(size - 1)  # two bytes an id for most vocabularies
 
     def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            ids = [encode(vocabulary, text).tobytes() for text in batch["text"].to_pylist()]
+            ids = [encode(vocabulary, text).astype(kind).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["round"], pa.array(ids, pa.binary())], ["round", "ids"])
 
-    taught = stored(some.mapInArrow(ids_of, "round int, ids binary"))
+    taught = stored(dealt.mapInArrow(ids_of, "round int, ids binary"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, dtype=np.int64)
-        for batch in batches:
-            counts += np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype=np.uint32), minlength=size)
+        for batch in slices(batches, "ids"):
+            counts += np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype=kind), minlength=size)
             counts[end] += batch.num_rows
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "times"])
@@ -74,7 +74,7 @@ def train_model(docs: DataFrame, vocabulary: str, end: int, size: int) -> tuple[
     for number in range(ROUNDS):
 
         def taught_here(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights, rate: float = 0.01 / 2**number) -> Iterator[pa.RecordBatch]:
-            texts = ([np.frombuffer(ids, dtype=np.uint32) for ids in piece["ids"].to_pylist()] for batch in batches for piece in slices(iter([batch]), "ids"))
+            texts = ([np.frombuffer(ids, dtype=kind) for ids in piece["ids"].to_pylist()] for batch in batches for piece in slices(iter([batch]), "ids"))
             after, windows = attention.trained(start, known, texts, rate)
             if windows:
                 chunks = [after[k : k + _CHUNK] for k in range(0, len(after), _CHUNK)]

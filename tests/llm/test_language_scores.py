@@ -77,7 +77,6 @@ def test_gradient_equals_differences():
 @pytest.mark.parametrize("frequent", [1 << 20, 4])
 def test_counts_are_exact_and_held_out_texts_are_likelier_than_by_frequency(spark, vocabulary, monkeypatch, frequent):
     monkeypatch.setattr(language_scores, "FREQUENT", frequent)
-    monkeypatch.setattr(language_scores, "ONE_IN", 1)
     rng = random.Random(3)
     words = "river Stone paper light garden window silver morning station bridge".split()
     texts = [" ".join(rng.choices(words, k=60)) for _ in range(300)] + [None, "", " \n", "unseen words", "é x"]
@@ -97,6 +96,14 @@ def test_counts_are_exact_and_held_out_texts_are_likelier_than_by_frequency(spar
     assert sum(held) > 0.8 * sum(by_letter)
 
 
+def test_the_model_learns_from_every_document(spark, vocabulary, monkeypatch):
+    learned, of = [], attention.Vocabulary.of
+    monkeypatch.setattr(attention.Vocabulary, "of", lambda counts, end: learned.append(counts) or of(counts, end))
+    docs = spark.createDataFrame([(k, "x" * k) for k in range(1, 101)], "doc_id long, text string")
+    language_scores.train_model(docs, vocabulary, 256, 257)
+    assert learned[0].sum() == 5050 + 100 and learned[0][256] == 100
+
+
 def test_no_documents(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string, learned boolean")
     assert language_scores.language_scores(none, vocabulary, 256, 257).count() == 0
