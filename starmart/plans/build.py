@@ -246,12 +246,18 @@ def change_build(spark: SparkSession, source_dir: str, base: str, target: str, c
 
 
 def _difference_counts(a: DataFrame, b: DataFrame, mart: str) -> DataFrame:
-    """Rows of ``a`` and of ``b`` left after pairing equal rows one to one (NULL = NULL)."""
+    """Rows of ``a`` and of ``b`` left after pairing equal rows one to one (NULL = NULL).
+
+    Rows are paired by 128 bits of their values, so that wide marts needn't be shuffled whole.
+    """
     cols = [c for c in a.columns if c not in STAMP_COLUMNS]
     tagged = a.select(*cols, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
         b.select(*cols, F.lit(0).alias("__a"), F.lit(1).alias("__b"))
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("__a").alias("na"), F.sum("__b").alias("nb"))
+    # Hashes pass over nulls, so which values are null is hashed too.
+    values = [F.col(c) for c in cols] + [F.isnull(c) for c in cols]
+    hashed = tagged.select(F.xxhash64(*values).alias("__row"), F.xxhash64(F.lit(1), *values).alias("__same"), "__a", "__b")
+    per_row = hashed.groupBy("__row", "__same").agg(F.sum("__a").alias("na"), F.sum("__b").alias("nb"))
     return per_row.agg(
         F.lit(mart).alias("mart"),
         F.coalesce(F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_a"),

@@ -142,6 +142,15 @@ def test_change_build_publishes_what_passes(spark, edge_dir):
     assert set(run(edge_dir, base=_ns("absent"))) == set(MART_MODELS)
 
 
+def test_rows_are_compared_without_being_shuffled_whole(spark):
+    a = spark.createDataFrame([("x", None, 0.0), ("x", None, 0.0), (None, "y", 1.5)], "one string, two string, amount double")
+    b = spark.createDataFrame([("x", None, -0.0), (None, "x", 0.0), (None, "y", 1.5)], a.schema)
+    found = build._difference_counts(a, b, "mart")
+    assert [tuple(row) for row in found.collect()] == [("mart", 1, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and "hashpartitioning(one" not in plan
+
+
 def test_compare_namespaces(spark, edge_dir, bigger_dir):
     a, b = _ns("cmp_a"), _ns("cmp_b")
     build.build_marts(spark, edge_dir, a)
