@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,27 @@ RULES = {
 }
 
 
+#: Repeated keys are marked in so many bits, eight megabytes. Keys that share a bit only cost work.
+_BITS = 1 << 26
+
+
+def _may_recur(raw: DataFrame, keys: tuple[str, ...]) -> Column:
+    """Whether other rows of ``raw`` may have the key of a row; never false if some do, or for a NULL in the key."""
+    counts = raw.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    place = F.xxhash64(*keys).bitwiseAND(_BITS - 1)
+    marked = counts.where("rows > 1").select(place.alias("place"))
+    words = marked.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits")).toPandas()
+    bits = np.zeros(_BITS // 64, dtype=np.int64)
+    bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+
+    @F.pandas_udf("boolean")
+    def is_marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(dtype=np.int64)
+        return pd.Series(bits[at >> 6] >> (at & 63) & 1 == 1)
+
+    return _any_null(keys) | is_marked(place)
+
+
 def split_current(raw: DataFrame, rule: Current) -> DataFrame:
     """Return every distinct row of ``raw`` with a ``reason`` and its ``copies``.
 
@@ -40,9 +63,17 @@ def split_current(raw: DataFrame, rule: Current) -> DataFrame:
     to the rows of ``raw``. Remaining ties are broken by all other columns, so a repeated run
     picks the same rows.
 
-    Copies collapse before anything else, and the current row is an aggregate: a key or row that
+    A row whose key occurs once is current as it is: only rows of repeated keys are shuffled. Their
+    copies collapse before anything else, and the current row is an aggregate: a key or row that
     occurs very often costs one row per task.
     """
+    told = raw.withColumn("may_recur", _may_recur(raw, rule.keys))
+    alone = told.where("NOT may_recur").select(*raw.columns, F.lit(CURRENT).alias("reason"), F.lit(1).cast("bigint").alias("copies"))
+    return alone.unionByName(_split_repeated(told.where("may_recur").drop("may_recur"), rule))
+
+
+def _split_repeated(raw: DataFrame, rule: Current) -> DataFrame:
+    """``split_current`` for rows of which many share their key."""
     rest = [c for c in raw.columns if c not in (*rule.keys, *rule.order)]
     distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     keyed = ~_any_null(rule.keys)

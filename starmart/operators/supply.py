@@ -54,14 +54,15 @@ def int_partsupp_enriched(
 ) -> DataFrame:
     """Each offer with part attributes and its supplier's name, nation and region.
 
-    Offer keys survive failed lookups; repeated parts or suppliers repeat the offer.
+    Offer keys survive failed lookups; repeated parts or suppliers repeat the offer. Parts are joined
+    last, so that reports per part find their rows together.
     """
     offers = stg_partsupps.select("part_key", "supplier_key", "available_quantity", "supply_cost")
     parts = stg_parts.select("part_key", "part_name", "brand", "part_type")
     suppliers = supplier_geography(stg_suppliers, stg_nations, stg_regions).drop("nation_key")
     return (
-        offers.join(parts, on="part_key", how="left")
-        .join(suppliers, on="supplier_key", how="left")
+        offers.join(suppliers, on="supplier_key", how="left")
+        .join(parts, on="part_key", how="left")
         .select(*ENRICHED_OFFER_COLUMNS)
     )
 

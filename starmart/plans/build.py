@@ -164,7 +164,7 @@ def clean_build(spark: SparkSession, source_dir: str, namespace: str) -> DataFra
     ns, sources = Namespace(spark, namespace).ensure(), RawSources(spark, source_dir)
     current, counts = {}, []
     for name, rule in cleaning.RULES.items():
-        stored = ns.publish(f"split_{name}", cleaning.split_current(sources.table(name), rule), partition_by=("reason",))
+        stored = ns.publish(f"split_{name}", cleaning.split_current(sources.table(name), rule))
         ns.point(f"quarantined_{name}", ns.live_slot(f"split_{name}"), where=f"reason <> '{cleaning.CURRENT}'")
         current[name] = stored.where(F.col("reason") == cleaning.CURRENT).drop("reason", "copies")
         aside = stored.where(F.col("reason") != cleaning.CURRENT).groupBy("reason").agg(F.sum("copies").alias("row_count"))

@@ -9,10 +9,11 @@ import uuid
 
 import pytest
 
-from starmart.operators import groups
+from starmart.operators import cleaning, groups
 from starmart.plans import build, jobs
 from starmart.plans.models import MART_MODELS, SalesModels
 from starmart.plans.publish import Namespace
+from starmart.sources.raw import RawSources
 
 BATCH_JOBS = [
     "mart_sales_by_nation_quarter",
@@ -105,6 +106,27 @@ def test_order_fact_aggregates_lines_before_joining(spark, sf001):
     assert nearest_aggregate > nearest_exchange, "line rows are shuffled before they are aggregated"
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_only_rows_of_repeated_keys_are_shuffled_for_cleaning(spark, sf001):
+    raw = RawSources(spark, sf001).table("raw_lineitem")
+    text = plan_text(cleaning.split_current(raw, cleaning.RULES["raw_lineitem"]), "simple")
+    single = [line for line in text.splitlines() if line.startswith("   :")]
+    assert single and not any("Exchange" in line for line in single)
+
+
+def test_supply_per_part_is_grouped_where_its_rows_were_joined(spark, sf001, without_broadcasts):
+    text = plan_text(_planned(spark, sf001, "mart_part_supply_by_nation"), "simple")
+    assert "hashpartitioning" not in text[: text.index("SortMergeJoin")]
+
+
 @pytest.mark.parametrize("name", ["check_grain", "grain_report", "check_relationships"])
 def test_checks_of_large_tables_deal_rows_to_tasks_of_bounded_size(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
