@@ -89,9 +89,13 @@ def attach_headers(lines: DataFrame, stg_orders: DataFrame) -> DataFrame:
 def int_order_line_items_joined(
     line_revenue: DataFrame, stg_orders: DataFrame, run_ts: dt.datetime | None = None
 ) -> DataFrame:
-    """Each revenue line paired with its order headers, plus the two audit stamps."""
+    """Each revenue line paired with its order headers, plus the two audit stamps.
+
+    Revenue takes more room than what it is computed from, so it is computed after the join.
+    """
     stamp = build_stamp(run_ts)
-    return attach_headers(line_revenue, stg_orders).select(
+    paired = attach_headers(line_revenue.drop("net_revenue", "gross_revenue"), stg_orders)
+    return int_lineitem_revenue(paired, keep=HEADER_COLUMNS).select(
         *LINE_FACT_COLUMNS,
         stamp.alias("created_dttm"),
         stamp.alias("updated_dttm"),

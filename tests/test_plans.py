@@ -127,6 +127,11 @@ def test_supply_per_part_is_grouped_where_its_rows_were_joined(spark, sf001, wit
     assert "hashpartitioning" not in text[: text.index("SortMergeJoin")]
 
 
+def test_lines_are_shuffled_without_their_revenue(spark, sf001, without_broadcasts):
+    text = plan_text(_planned(spark, sf001, "fct_order_line_items"), "simple")
+    assert "revenue" not in text[text.index("SortMergeJoin") :]
+
+
 @pytest.mark.parametrize("name", ["check_grain", "grain_report", "check_relationships"])
 def test_checks_of_large_tables_deal_rows_to_tasks_of_bounded_size(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
