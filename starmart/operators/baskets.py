@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators import groups
+
 #: Parts of an order are paired in blocks of about this many.
 BLOCK = 200
 
@@ -22,13 +24,17 @@ def parts_bought_together(stg_lineitems: DataFrame, least_orders: int = 3) -> Da
     held = stg_lineitems.where("order_key IS NOT NULL AND part_key IS NOT NULL").select("order_key", "part_key").distinct()
     orders = stg_lineitems.where("order_key IS NOT NULL").agg(F.countDistinct("order_key")).first()[0]
     counts = held.groupBy("part_key").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= least_orders)
-    frequent = held.join(counts.select("part_key"), "part_key")
-    blocks = frequent.groupBy("order_key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    dealt = frequent.join(blocks, "order_key").withColumn("block", F.pmod(F.xxhash64("part_key"), "blocks"))
-    lists = dealt.groupBy("order_key", "block", "blocks").agg(F.collect_list("part_key").alias("parts"))
+    n_lines = stg_lineitems.count()
+    frequent = groups.dealt(held.join(counts.select("part_key"), "part_key"), "order_key", count=n_lines)
+    in_order = F.count(F.lit(1)).over(Window.partitionBy("order_key"))
+    in_blocks = frequent.withColumn("blocks", F.ceil(in_order / BLOCK)).withColumn("block", F.pmod(F.xxhash64("part_key"), "blocks"))
+    in_blocks = groups.dealt(in_blocks, "order_key", "block", count=n_lines)
+    lists = in_blocks.groupBy("order_key", "block", "blocks").agg(F.collect_list("part_key").alias("parts"))
     # Every block meets itself and all others once; a cell is named by its two blocks.
     cells = lists.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     cells = cells.select("order_key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "parts")
+    # A task holds all different pairs of its orders, so their number is bounded.
+    cells = groups.dealt(cells, "order_key", "a", "b", count=n_lines)
     met = cells.groupBy("order_key", "a", "b").agg(F.min(F.struct("block", "parts")).alias("one"), F.max(F.struct("block", "parts")).alias("two"))
     paired = met.select("a", "b", F.explode("one.parts").alias("x"), F.col("two.parts").alias("parts")).select("a", "b", "x", F.explode("parts").alias("y"))
     paired = paired.where("a < b OR x < y").select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))

@@ -35,13 +35,14 @@ def linked_groups(edges: DataFrame) -> DataFrame:
 ROWS_PER_TASK = 1 << 19
 
 
-def dealt(rows: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a large table by ``key`` to tasks of about ``ROWS_PER_TASK``, for joins and groups on it.
+def dealt(rows: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
+    """Deal the rows of a large table by ``keys`` to tasks of about ``ROWS_PER_TASK``, for joins and groups on them.
 
     Spark merges small partitions by their compressed bytes. Narrow rows compress so well that a
     task would get many millions, whose groups need far more memory. For keys without skew.
+    ``count`` is how many rows count, if not those of ``rows``: for example, of what they were grouped from.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     if count <= 2 * ROWS_PER_TASK:
         return rows
-    return rows.repartition(max(count // ROWS_PER_TASK, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key)
+    return rows.repartition(max(count // ROWS_PER_TASK, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)

@@ -132,7 +132,7 @@ def test_lines_are_shuffled_without_their_revenue(spark, sf001, without_broadcas
     assert "revenue" not in text[text.index("SortMergeJoin") :]
 
 
-@pytest.mark.parametrize("name", ["check_grain", "grain_report", "check_relationships"])
+@pytest.mark.parametrize("name", ["check_grain", "grain_report", "check_relationships", "parts_bought_together"])
 def test_checks_of_large_tables_deal_rows_to_tasks_of_bounded_size(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001), "simple")
