@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import attention
@@ -40,17 +40,31 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.uint64).view(np.int64))
 
 
+def _ids_type(size: int) -> np.dtype:
+    """What ids below ``size`` are stored as: two bytes each for most vocabularies."""
+    return np.dtype(np.min_scalar_type(size - 1))
+
+
 def train_model(docs: DataFrame, vocabulary: str, end: int, size: int) -> tuple[np.ndarray, attention.Vocabulary]:
     """Weights and vocabulary learned from all ``docs``; ``vocabulary`` has ids below ``size``, one of them ``end``."""
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).cast("int").alias("round"), "text")
-    kind = np.min_scalar_type(size - 1)  # two bytes an id for most vocabularies
+    kind = _ids_type(size)
 
     def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             ids = [encode(vocabulary, text).astype(kind).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["round"], pa.array(ids, pa.binary())], ["round", "ids"])
 
-    taught = stored(dealt.mapInArrow(ids_of, "round int, ids binary"))
+    return learn(stored(docs.select(_round(), "text").mapInArrow(ids_of, "round int, ids binary")), end, size)
+
+
+def _round() -> Column:
+    """The round of training that a document is dealt to."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).cast("int").alias("round")
+
+
+def learn(taught: DataFrame, end: int, size: int) -> tuple[np.ndarray, attention.Vocabulary]:
+    """Weights and vocabulary learned from all texts of ``taught``: their ``round`` and the bytes of their ``ids``."""
+    kind = _ids_type(size)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, dtype=np.int64)
@@ -129,7 +143,6 @@ def language_scores(docs: DataFrame, vocabulary: str, end: int, size: int) -> Da
     Null counts as empty; ``learned`` null as false. Without learned documents the model is untrained.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learned", F.lit(False)).alias("learned"))
-    weights, known = train_model(texts.where("learned"), vocabulary, end, size)
     counts = stored(word_counts(texts))
     total, n, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0)), F.count_if(F.col("known") > 0)).first()
     frequent = counts.where((F.col("times") * FREQUENT >= total) | (F.col("word") == int(_END))).select("word", "known").toPandas()
@@ -137,7 +150,7 @@ def language_scores(docs: DataFrame, vocabulary: str, end: int, size: int) -> Da
     order = np.argsort(table)
     table, times = table[order], frequent["known"].to_numpy(dtype=np.int64)[order]
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = np.log10(times + 1.0)
         end_at = np.searchsorted(table, _END)
         for batch in slices(batches, "text"):
@@ -147,26 +160,37 @@ def language_scores(docs: DataFrame, vocabulary: str, end: int, size: int) -> Da
             found = table[place] == words.hashes
             of_rows = lambda values: np.bincount(row[found], values[place[found]], batch.num_rows)
             rare = np.concatenate([[0], np.cumsum(np.bincount(row[~found], minlength=batch.num_rows))]).astype(np.int32)
-            ids = [encode(vocabulary, text) for text in batch["text"].to_pylist()]
+            ids = [encode(vocabulary, text).astype(kind).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict(
                 {
                     "row": batch["row"],
+                    "round": batch["round"],
                     "doc_id": batch["doc_id"],
                     "n_tokens": words.counts + 1,
                     "n_known": of_rows((times > 0).astype(float)).astype(np.int64) + int(times[end_at] > 0),
                     "logs": of_rows(logs) + logs[end_at],
-                    "score": attention.log_probabilities(weights, known, ids) / np.log(10),
                     "rare": pa.ListArray.from_arrays(pa.array(rare), _longs(words.hashes[~found])),
+                    "ids": pa.array(ids, pa.binary()),
                 }
             )
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    rows = stored(rows.mapInArrow(scored, f"row long, doc_id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>"))
+    # Texts are encoded once, for training and for their scores. Only learned ones have a round.
+    kind, columns = _ids_type(size), f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, logs double"
+    rows = texts.select(F.monotonically_increasing_id().alias("row"), F.when(F.col("learned"), _round()).alias("round"), "doc_id", "text")
+    rows = stored(rows.mapInArrow(encoded, f"row long, round int, {columns}, rare array<long>, ids binary"))
+    weights, known = learn(rows.where("round IS NOT NULL").select("round", "ids"), end, size)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            ids = [np.frombuffer(ids, dtype=kind) for ids in batch["ids"].to_pylist()]
+            scores = pa.array(attention.log_probabilities(weights, known, ids) / np.log(10))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "score"])
+
+    texts_scored = stored(rows.select("row", "doc_id", "n_tokens", "n_known", "logs", "ids").mapInArrow(scored, f"row long, {columns}, score double"))
     met = rows.select("row", F.explode("rare").alias("word")).join(counts.where("known > 0").select("word", "known"), "word")
     looked_up = met.groupBy("row").agg(F.count(F.lit(1)).alias("also_known"), F.sum(F.log10(F.col("known") + 1)).alias("more_logs"))
     base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(n + distinct + 1))
-    return rows.drop("rare").join(looked_up, "row", "left").select(
+    return texts_scored.join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("also_known", F.lit(0))).alias("n_known"),

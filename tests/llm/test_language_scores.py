@@ -104,6 +104,21 @@ def test_the_model_learns_from_every_document(spark, vocabulary, monkeypatch):
     assert learned[0].sum() == 5050 + 100 and learned[0][256] == 100
 
 
+def test_every_text_is_encoded_once(spark, vocabulary, monkeypatch, tmp_path):
+    encode, noted = language_scores.encode, str(tmp_path / "texts")
+
+    def noting(vocabulary: str, text: str) -> np.ndarray:
+        with open(noted, "a") as file:
+            file.write(f"{text}\n")
+        return encode(vocabulary, text)
+
+    monkeypatch.setattr(language_scores, "encode", noting)
+    docs = spark.createDataFrame([(k, f"text {k}", k % 3 > 0) for k in range(30)], "doc_id long, text string, learned boolean")
+    assert language_scores.language_scores(docs, vocabulary, 256, 257).count() == 30
+    with open(noted) as file:
+        assert sorted(file.read().splitlines()) == sorted(f"text {k}" for k in range(30))
+
+
 def test_no_documents(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string, learned boolean")
     assert language_scores.language_scores(none, vocabulary, 256, 257).count() == 0
