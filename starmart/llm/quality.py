@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.links import stored
+
 #: Texts are compressed in blocks, so that a dictionary helps everywhere in a long one.
 _BLOCK = 2048
 _LEVEL = 3
+#: A dictionary is made of so many blocks at once; of more text several are made, and one of those.
+_AT_ONCE = 3000
+#: The size of a dictionary.
+_DICTIONARY = 112_000
 
 
 @lru_cache(maxsize=4)
@@ -23,18 +31,32 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=ready, write_content_size=False, write_dict_id=False)
 
 
-def _blocks(text: str) -> list[bytes]:
-    data = text.encode()
+def _blocks(data: bytes) -> list[bytes]:
     return [data[i : i + _BLOCK] for i in range(0, len(data), _BLOCK)] or [b""]
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
-    blocks = [block for text in texts for block in _blocks(text)]
-    blocks = [blocks[i] for i in np.random.default_rng(0).permutation(len(blocks))[:3000]]
+def _dictionary(blocks: list[bytes]) -> bytes:
+    blocks = [blocks[i] for i in np.random.default_rng(0).permutation(len(blocks))]
     try:
-        return zstandard.train_dictionary(size, blocks).as_bytes()
+        return zstandard.train_dictionary(_DICTIONARY, blocks).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from: take it as it is
-        return b"".join(blocks)[:size]
+        return b"".join(blocks)[:_DICTIONARY]
+
+
+def _dictionaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Dictionaries of all texts of each label."""
+    held: dict[int, list[bytes]] = {}
+
+    def made(label: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"label": pa.array([label], pa.int32()), "data": pa.array([_dictionary(held.pop(label))], pa.binary())})
+
+    for batch in batches:
+        for label, data in zip(batch["label"].to_pylist(), batch["data"]):
+            held.setdefault(label, []).extend(_blocks(data.as_py()))
+            if len(held[label]) >= _AT_ONCE:
+                yield made(label)
+    for label in list(held):
+        yield made(label)
 
 
 @dataclass
@@ -51,7 +73,7 @@ class QualityModel:
 
     def sizes(self, text: str | None) -> tuple[float, ...]:
         """The normalised difference of compressed sizes, and the compressed share that it is judged against."""
-        blocks = _blocks(text or "")
+        blocks = _blocks((text or "").encode())
         good, bad = (sum(len(_compressor(d).compress(block)) for block in blocks) for d in (self.good, self.bad))
         length = sum(map(len, blocks)) + 1
         return (bad - good) / (bad + good), (bad - good) / length, good / length, float(np.log(good / length)), 1.0
@@ -63,37 +85,62 @@ class QualityModel:
         return pd.Series(1 / (1 + np.exp(-np.clip(sizes @ self.weights, -50, 50))), index=texts.index)
 
 
-def _calibrated(sizes: np.ndarray, good: np.ndarray, penalty: float = 0.3) -> np.ndarray:
-    """Logistic regression by Newton steps, in the sizes' own units."""
-    mean, spread = sizes.mean(axis=0), sizes.std(axis=0) + 1e-9
+def _summed(measured: DataFrame, values: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of ``measured`` of what ``values`` gives for the sizes and labels of some."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [values(np.stack(batch["sizes"].to_numpy(zero_copy_only=False)), batch["label"].to_numpy()) for batch in batches if batch.num_rows]
+        if sums:
+            yield pa.RecordBatch.from_pydict({"sums": [np.sum(sums, axis=0)]})
+
+    return np.sum([row["sums"] for row in measured.mapInArrow(of_task, "sums array<double>").collect()], axis=0)
+
+
+def _calibrated(measured: DataFrame, penalty: float = 0.3) -> np.ndarray:
+    """Logistic regression of ``label`` by Newton steps, in the units of ``sizes``; nothing if a label is missing."""
+    sums = _summed(measured, lambda sizes, good: np.append(sizes.sum(axis=0), good.sum()))
+    if not sums.ndim or not 0 < sums[-1] < sums[-2]:
+        return np.zeros(0)
+    rows, mean = sums[-2], sums[:-1] / sums[-2]
+    spread = np.sqrt(_summed(measured, lambda sizes, good: ((sizes - mean) ** 2).sum(axis=0)) / rows) + 1e-9
     mean[-1], spread[-1] = 0, 1
-    table, weights = (sizes - mean) / spread, np.zeros(sizes.shape[1])
-    for _ in range(30):
+    weights, step = np.zeros(len(mean)), np.ones(len(mean))
+
+    def slopes(sizes: np.ndarray, good: np.ndarray) -> np.ndarray:
+        table = (sizes - mean) / spread
         chance = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
-        curve = (table.T * (chance * (1 - chance))) @ table + penalty * np.eye(len(weights))
-        weights -= np.linalg.solve(curve, table.T @ (chance - good) + penalty * weights)
+        return np.vstack([(table.T * (chance * (1 - chance))) @ table, table.T @ (chance - good)]).ravel()
+
+    for _ in range(30):
+        found = _summed(measured, slopes).reshape(-1, len(weights))
+        step = np.linalg.solve(found[:-1] + penalty * np.eye(len(weights)), found[-1] + penalty * weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-6:
+            break
     weights = weights / spread
     weights[-1] -= mean @ weights
     return weights
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 2000, characters: int = 20_000, dictionary: int = 112_000) -> QualityModel:
-    """Learn from ``labels`` (``doc_id``, ``label`` 1 for good and 0 for bad) and the texts of ``docs``.
+def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all ``labels`` (``doc_id``, ``label`` 1 for good and 0 for bad) and the texts of ``docs``.
 
-    Of each label, ``rows`` rows in hashed order are used at most, and of these the texts of up
-    to ``characters`` characters; that bounds what one machine learns from. Even rows fill the dictionaries,
-    odd ones calibrate them. A label without texts leaves nothing to compare: all scores are then 0.5.
+    Half of the texts, by the hash of their ids, fill the dictionaries, the others calibrate them.
+    Every task makes dictionaries of its texts, from which common ones are made in turn. A label
+    without texts leaves nothing to compare: all scores are then 0.5.
     """
-    order = F.xxhash64("doc_id")
-    chosen = [labels.where(F.col("label") == label).select("doc_id", "label").orderBy(order, "doc_id").limit(rows) for label in (0, 1)]
-    texts = docs.select("doc_id", "text").where(F.length("text") <= characters).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    found = texts.toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-    parts = [found[found["label"] == label]["text"].tolist() for label in (0, 1)]
-    if min(map(len, parts)) < 2:
+    labels = labels.where("label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    halves = [docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half).join(labels, "doc_id") for half in (0, 1)]
+    kind = "label int, data binary"
+    made = stored(halves[0].where("text IS NOT NULL").select("label", F.encode("text", "UTF-8").alias("data")).mapInArrow(_dictionaries, kind))
+    while (most := made.groupBy("label").count().agg(F.max("count")).first()[0] or 0) > 1:
+        made = stored(made.coalesce(max(1, most * _DICTIONARY // (_BLOCK * _AT_ONCE))).mapInArrow(_dictionaries, kind))
+    found = {row["label"]: bytes(row["data"]) for row in made.collect()}
+    if len(found) < 2:
         return QualityModel()
-    model = QualityModel(bad=_dictionary(parts[0][::2], dictionary), good=_dictionary(parts[1][::2], dictionary))
-    rest = [(model.sizes(text), label) for label in (0, 1) for text in parts[label][1::2]]
-    model.weights = _calibrated(np.array([sizes for sizes, _ in rest]), np.array([label for _, label in rest]))
+    model = QualityModel(good=found[1], bad=found[0])
+    sizes = F.pandas_udf(lambda texts: pd.Series([np.array(model.sizes(text)) for text in texts], dtype=object), "array<double>")
+    model.weights = _calibrated(stored(halves[1].where("text IS NOT NULL").select("label", sizes("text").alias("sizes"))))
     return model
 
 

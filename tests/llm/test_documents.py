@@ -351,6 +351,17 @@ def test_quality_and_language_learn_held_out_texts(spark):
     assert {r.doc_id: r.lang_pred for r in language_id.identified_languages(odd, models, reject=False).collect()} == {1: "und", 2: "und", 3: "de", 4: "en"}
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    long = {label: [_text(k, 4000) for k in range(label, 40, 2)] for label in (0, 1)}
+    rows = [(2 * k + label, text.upper() if label else text, label) for label, texts in long.items() for k, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    assert min(len(text) for _, text, _ in rows) > 20_000
+    scores = frame.select("label", quality.quality_score(quality.train_quality(frame, frame.select("doc_id", "label"))).alias("score")).collect()
+    assert all((r.score > 0.5) == bool(r.label) for r in scores)
+    measured = spark.range(5000).selectExpr("cast(id % 2 AS int) AS label", "array(if(id < 4000, id % 2, 0.5), 1.0D) AS sizes").coalesce(2)
+    assert quality._summed(measured, lambda sizes, good: np.append(sizes.sum(axis=0), good.sum())).tolist() == [2500, 5000, 2500]
+
+
 def test_empty_tables(spark, docs, vocabulary):
     none, no_items = docs.limit(0), spark.createDataFrame([], "item_id string, text string")
     assert set_join.similar_documents(none).count() == line_dedup.drop_repeated_lines(none).count() == 0
