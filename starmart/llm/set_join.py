@@ -152,7 +152,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     # Equal sets are checked as one record, that of the smallest doc_id.
     lowest = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id"))
     # The index is larger than the texts' words are many: it is made anew for each use, not stored.
-    candidates = families(texts.mapInArrow(partial(_entries, shingle=shingle, percent=percent), "key long, id long"))
+    candidates = families(texts, partial(_entries, shingle=shingle, percent=percent))
     candidates = stored(candidates.join(lowest.select("id"), "id"))
     records = only_held(texts.withColumnRenamed("doc_id", "id"), "id", bitmap_of(candidates, "id"))
     linked = checked_links(candidates, records, partial(_check, shingle=shingle, percent=percent))

@@ -97,6 +97,14 @@ def test_components_of_chains_and_stars(spark, monkeypatch):
         assert {r.id: r.component for r in links.components(frame).collect()} == expected
 
 
+def test_index_entries_are_made_and_sorted_out_in_one_step(spark, docs, monkeypatch):
+    seen, components = [], links.components
+    monkeypatch.setattr(links, "components", lambda edges: seen.append(edges) or components(edges))
+    set_join.similar_documents(docs)
+    # Entries are read twice: to name the families, and to join them.
+    assert seen[0]._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+
+
 def test_families_are_checked_in_blocks(spark):
     family = spark.range(50).select("id", F.lit(0).cast("long").alias("component"))
     records = spark.range(50).select("id", (F.col("id") % 5).alias("kind"))
