@@ -130,7 +130,8 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     without texts leaves nothing to compare: all scores are then 0.5.
     """
     labels = labels.where("label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
-    halves = [docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half).join(labels, "doc_id") for half in (0, 1)]
+    # Labels grow with the texts: they aren't sent whole to every task.
+    halves = [docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half).join(labels.hint("merge"), "doc_id") for half in (0, 1)]
     kind = "label int, data binary"
     made = stored(halves[0].where("text IS NOT NULL").select("label", F.encode("text", "UTF-8").alias("data")).mapInArrow(_dictionaries, kind))
     while (most := made.groupBy("label").count().agg(F.max("count")).first()[0] or 0) > 1:
